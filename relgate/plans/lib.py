@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.functions.dates import calendar_days, in_year, month_start, ntz
-from relgate.operators.guards import RowRule
+from relgate.operators.detail_guard import guard_detail_batches
+from relgate.operators.guards import RowRule, accepted_rows, apply_batches, rejected_batches
 from relgate.operators.integrity import Rule, audit_report, key_violation_rows, reference_violations
 from relgate.operators.relational import divide, group_leaders, having_match, top_with_ties
 from relgate.session import run_dir
@@ -297,3 +298,48 @@ def lib_rental_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def lib_rental_line_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the line feed's adds and removals and write the pairs slips hold now."""
     return write_table(current_line_pairs(spark, data_dir), run_dir(spark, "lib_rental_line_current"))
+
+
+# ---- guarded application ----
+
+def rental_guarded_apply(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Apply slip batches, rejecting a batch if any row has an unknown reader or
+    an over-long rental; writes ``final`` and ``rejected`` under ``out_dir``."""
+    final, rejected = apply_batches(load(spark, data_dir, "lib_rental"), ["rental_id"], rental_row_rules(spark, data_dir))
+    rejected = write_table(rejected.withColumn("table_name", F.lit("lib_rental")), f"{out_dir}/rejected")
+    return write_table(final, f"{out_dir}/final"), rejected
+
+
+def lib_rental_guarded_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    final, _ = rental_guarded_apply(spark, data_dir, run_dir(spark, "lib_rental_guarded_apply"))
+    return final.select(*RENTAL_COLUMNS)
+
+
+def line_guarded_apply(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Apply slip and line batches in their shared order.
+
+    Slip batches are judged row by row; line batches by the header/detail
+    guard against the slips accepted before them. Writes the final lines, the
+    accepted slips and one rejection report for both feeds under ``out_dir``.
+    """
+    rentals = load(spark, data_dir, "lib_rental")
+    rejected_slips = rejected_batches(rentals, rental_row_rules(spark, data_dir))
+    accepted = accepted_rows(rentals, rejected_slips)
+    outcome = guard_detail_batches(
+        load(spark, data_dir, "lib_rental_line"),
+        accepted.select("rental_id", "declared_count", "batch_id").distinct(),
+        load(spark, data_dir, "lib_book").select("book_id"),
+    )
+    report = rejected_slips.select(F.lit("lib_rental").alias("table_name"), "batch_id", "rule", "violating_rows").unionByName(
+        outcome.rejected.select(F.lit("lib_rental_line").alias("table_name"), "batch_id", "rule", "violating_rows")
+    )
+    return {
+        "lines": write_table(outcome.details, f"{out_dir}/lines"),
+        "rentals": write_table(latest_per_key(accepted, ["rental_id"]).select(*RENTAL_COLUMNS), f"{out_dir}/rentals"),
+        "rejected": write_table(report, f"{out_dir}/rejected"),
+    }
+
+
+def lib_rental_line_guarded_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = line_guarded_apply(spark, data_dir, run_dir(spark, "lib_rental_line_guarded_apply"))
+    return out["lines"].select("rental_id", "book_id", "batch_id")

@@ -16,7 +16,9 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "8g", **conf: str
+) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     On a cluster, leave ``master`` to spark-submit and size
@@ -25,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     builder = SparkSession.builder.master(master).appName("relgate")
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings["spark.driver.memory"] = driver_memory
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(conf)
