@@ -6,7 +6,7 @@ and employees of the suburban department may only drive that make.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.functions.text import fold
@@ -44,8 +44,13 @@ def current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- rules ----
 
+def old_make(make_col: Column, year_col: Column, make: str = MAKE, year: int = MIN_YEAR) -> Column:
+    """A vehicle of ``make`` built before ``year`` (NULL when either is unknown)."""
+    return (make_col == F.lit(make)) & (year_col < F.lit(year))
+
+
 def old_make_vehicles(vehicles: DataFrame, make: str = MAKE, year: int = MIN_YEAR) -> DataFrame:
-    return vehicles.where((F.col("make") == F.lit(make)) & (F.col("build_year") < F.lit(year)))
+    return vehicles.where(old_make(F.col("make"), F.col("build_year"), make, year))
 
 
 def department_make_violations(
