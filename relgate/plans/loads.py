@@ -9,7 +9,7 @@ Counts are taken from the written tables themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.functions.dates import outside_minute_range, round_to_minute
@@ -36,14 +36,19 @@ def split_by_key(df: DataFrame, keys: list[str], keep_one_copy: bool = False) ->
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    w = Window.partitionBy(*keys)
+    nulls = df.where(any_null).withColumn("reason", F.lit("null_key"))
+    rest = df.where(~any_null)
     if keep_one_copy:
-        seq = F.row_number().over(w.orderBy(*[F.col(k) for k in keys]))
-        reason = F.when(any_null, F.lit("null_key")).when(seq > 1, F.lit("duplicate_copy"))
-    else:
-        reason = F.when(any_null, F.lit("null_key")).when(F.count(F.lit(1)).over(w) > 1, F.lit("duplicate_key"))
-    tagged = df.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+        # The key is the whole row: keep one copy, set the extra copies aside.
+        counted = rest.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        extra = counted.where(F.col("_n") > 1).select(
+            *df.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")
+        )
+        aside = nulls.unionByName(extra.drop("_copy").withColumn("reason", F.lit("duplicate_copy")))
+        return counted.drop("_n"), aside
+    shared = rest.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    aside = nulls.unionByName(rest.join(shared, list(keys), "left_semi").withColumn("reason", F.lit("duplicate_key")))
+    return rest.join(shared, list(keys), "left_anti"), aside
 
 
 def conformed(df: DataFrame, name: str) -> DataFrame:
