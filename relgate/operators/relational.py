@@ -61,35 +61,49 @@ def divide(
     )
 
 
-def group_leaders(
-    df: DataFrame, group: Sequence[str], measure: str, lowest: bool = False, rank_col: str | None = None
-) -> DataFrame:
+def group_leaders(df: DataFrame, group: Sequence[str], measure: str, lowest: bool = False) -> DataFrame:
     """Rows whose ``measure`` is the highest (or lowest) of their group, ties kept.
 
-    Rows with a NULL group value are left out, as an equality match on the
-    group would never select them.
+    Rows with a NULL group value or measure are left out, as an equality
+    match would never select them. The best value per group comes from a
+    partial aggregation and is joined back, so any number of tied rows (even
+    a third of the table in one group) stays spread over many tasks.
     """
-    keep = F.lit(True)
+    keep = F.col(measure).isNotNull()
     for g in group:
         keep = keep & F.col(g).isNotNull()
-    order = F.col(measure).asc_nulls_last() if lowest else F.col(measure).desc_nulls_last()
-    w = Window.partitionBy(*group).orderBy(order)
-    ranked = df.where(keep).withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
-    if rank_col:
-        return ranked.withColumnRenamed("_rank", rank_col)
-    return ranked.drop("_rank")
+    rows = df.where(keep)
+    pick = F.min if lowest else F.max
+    best = rows.groupBy(*group).agg(pick(measure).alias("_best"))
+    joined = rows.join(best, list(group)) if group else rows.crossJoin(best)
+    return joined.where(F.col(measure) == F.col("_best")).drop("_best")
 
 
 def top_with_ties(
     df: DataFrame, measure: str, n: int, partition: Sequence[str] = (), rank_col: str = "rank"
 ) -> DataFrame:
-    """Rows whose rank is at most ``n``: rank is 1 plus the number of rows with
-    a higher ``measure`` (in the same partition), so ties at the cut are kept.
+    """Rows whose rank is at most ``n``, where rank is 1 plus the number of rows
+    (in the same partition) with a higher ``measure``; ties at the cut are kept.
+
+    Only distinct measure values are ranked: at most ``n`` of them per
+    partition can qualify, and they are found with a row limit that Spark
+    applies before the shuffle. Their ranks are joined back to the rows.
+    NULL measures rank after every value; when all are NULL they share rank 1.
     """
-    w = Window.partitionBy(*partition).orderBy(F.col(measure).desc_nulls_last()) if partition else Window.orderBy(
-        F.col(measure).desc_nulls_last()
-    )
-    return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= n)
+    values = df.groupBy(*partition, measure).agg(F.count(F.lit(1)).alias("_rows"))
+    order = F.col(measure).desc_nulls_last()
+    by_value = Window.partitionBy(*partition).orderBy(order) if partition else Window.orderBy(order)
+    top_values = values.withColumn("_pos", F.row_number().over(by_value)).where(F.col("_pos") <= n)
+    higher = by_value.rowsBetween(Window.unboundedPreceding, -1)
+    ranks = top_values.withColumn(
+        rank_col, (F.lit(1) + F.coalesce(F.sum("_rows").over(higher), F.lit(0))).cast("int")
+    ).where(F.col(rank_col) <= n)
+    ranks = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in partition], F.col(measure).alias("_r_value"), rank_col)
+    cond = F.col(measure).eqNullSafe(F.col("_r_value"))
+    for c in partition:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+    out = df.join(ranks, cond)
+    return out.drop("_r_value", *[f"_r_{c}" for c in partition])
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:

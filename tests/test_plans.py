@@ -12,9 +12,16 @@ def plan(df):
 
 @pytest.mark.parametrize("query", [
     media.top_customers_per_genre, pub.top_authors_per_publisher, lib.top_titles_per_genre,
-    fleet.least_make_drivers_per_department, lib.readers_most_genres, orders.cheapest_parts_per_type,
+    fleet.least_make_drivers_per_department, orders.cheapest_parts_per_type,
 ])
-def test_leaders_use_window_group_limit_and_no_python(spark, data_root, query):
+def test_group_leaders_aggregate_and_join_without_windows(spark, data_root, query):
+    text = plan(query(spark, f"{data_root}/sf0.001"))
+    assert "rank(" not in text
+    assert "Python" not in text and "ArrowEval" not in text
+
+
+@pytest.mark.parametrize("query", [lib.readers_most_genres, lib.top_books_per_year, orders.top_customers_by_orders])
+def test_top_n_ranks_only_a_bounded_set_of_values(spark, data_root, query):
     text = plan(query(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in text
     assert "Python" not in text and "ArrowEval" not in text
