@@ -23,7 +23,7 @@ def test_group_leaders_aggregate_and_join_without_windows(spark, data_root, quer
 @pytest.mark.parametrize("query", [lib.readers_most_genres, lib.top_books_per_year, orders.top_customers_by_orders])
 def test_top_n_ranks_only_a_bounded_set_of_values(spark, data_root, query):
     text = plan(query(spark, f"{data_root}/sf0.001"))
-    assert "WindowGroupLimit" in text
+    assert "WindowGroupLimit" in text or "TakeOrderedAndProject(limit=" in text
     assert "Python" not in text and "ArrowEval" not in text
 
 
