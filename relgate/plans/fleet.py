@@ -1,6 +1,6 @@
 """Vehicle dispatch: departments, employees, vehicles and the trip feed.
 
-Rules: vehicles of the reference make must be built from the minimum year on,
+Rules: vehicles of the approved make must be built from the minimum year on,
 and employees of the suburban department may only drive that make.
 """
 
@@ -18,8 +18,8 @@ from relgate.sources.feeds import latest_per_key
 from relgate.sources.sinks import write_table
 from relgate.sources.tables import load
 
-# Domain literals: department names (urban, suburban), the reference make and
-# its minimum build year, and the seat count asked about by the driver query.
+# Domain literals: department names (urban, suburban), the approved make and
+# its minimum build year, and the seat count asked about by the drivers query.
 URBAN = "Nội thành"
 SUBURBAN = "Ngoại thành"
 MAKE = "Toyota"
@@ -32,8 +32,8 @@ MESSAGES = {
     "pk_fleet_vehicle": "vehicle code missing or repeated",
     "fk_assignment_employee": "trip names an unknown employee",
     "fk_assignment_vehicle": "trip names an unknown vehicle",
-    "rule_make_min_year": "vehicles of the reference make must be built from the minimum year on",
-    "rule_department_make": "suburban department employees may only drive the reference make",
+    "rule_make_min_year": "vehicles of the approved make must be built from the minimum year on",
+    "rule_department_make": "suburban department employees may only drive the approved make",
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from relgate.plans import fleet, lib, media, pub
 from relgate.sources.media import media_customer, media_rental
 from relgate.sources.tables import RAW_SCHEMAS, load
-from relgate.streaming.guards import alert_judge, alerts, current_table, guard_judge, run_stream
+from relgate.streaming.guards import alert_decider, alerts, current_table, guard_decider, run_stream
 
 MEDIA_APPLIED = T.StructType(
     [
@@ -37,7 +37,7 @@ def _source(spark: SparkSession, landing: str, schema: T.StructType, max_files:
 
 def pub_release_stream_apply(spark: SparkSession, landing: str, data_dir: str, out_root: str, max_files: int | None = None):
     source = _source(spark, landing, RAW_SCHEMAS["pub_release"], max_files)
-    return run_stream(spark, source, out_root, guard_judge(pub.release_row_rules(spark, data_dir)))
+    return run_stream(spark, source, out_root, guard_decider(pub.release_row_rules(spark, data_dir)))
 
 
 def pub_release_table(spark: SparkSession, out_root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def fleet_assignment_stream_apply(
     spark: SparkSession, landing: str, data_dir: str, out_root: str, max_files: int | None = None
 ):
     source = _source(spark, landing, RAW_SCHEMAS["fleet_assignment"], max_files)
-    return run_stream(spark, source, out_root, guard_judge(fleet.assignment_row_rules(spark, data_dir)))
+    return run_stream(spark, source, out_root, guard_decider(fleet.assignment_row_rules(spark, data_dir)))
 
 
 def fleet_assignment_table(spark: SparkSession, out_root: str) -> DataFrame:
@@ -58,9 +58,9 @@ def fleet_assignment_table(spark: SparkSession, out_root: str) -> DataFrame:
 def media_rental_stream_apply(spark: SparkSession, landing: str, data_dir: str, out_root: str, max_files: int | None = None):
     """Orders arrive as a stream of whole days; each day is one guarded batch."""
     customers = media_customer(load(spark, data_dir, "customer"))
-    judge = guard_judge(media.rental_day_rules(customers), batch_col="batch_date")
+    decide = guard_decider(media.rental_day_rules(customers), batch_col="batch_date")
     source = media.daily_batches(media_rental(_source(spark, landing, RAW_SCHEMAS["orders"], max_files)))
-    return run_stream(spark, source, out_root, judge)
+    return run_stream(spark, source, out_root, decide)
 
 
 def media_rental_table(spark: SparkSession, out_root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def media_rental_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 def lib_rule_alerts_stream(spark: SparkSession, landing: str, data_dir: str, out_root: str, max_files: int | None = None):
     source = _source(spark, landing, RAW_SCHEMAS["lib_rental"], max_files)
-    return run_stream(spark, source, out_root, alert_judge(lib.rental_row_rules(spark, data_dir), "rental_id"))
+    return run_stream(spark, source, out_root, alert_decider(lib.rental_row_rules(spark, data_dir), "rental_id"))
 
 
 def lib_rule_alerts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def lib_rule_alerts(spark: SparkSession, out_root: str) -> DataFrame:
 
 def fleet_rule_alerts_stream(spark: SparkSession, landing: str, data_dir: str, out_root: str, max_files: int | None = None):
     source = _source(spark, landing, RAW_SCHEMAS["fleet_assignment"], max_files)
-    return run_stream(spark, source, out_root, alert_judge(fleet.assignment_row_rules(spark, data_dir), "assignment_id"))
+    return run_stream(spark, source, out_root, alert_decider(fleet.assignment_row_rules(spark, data_dir), "assignment_id"))
 
 
 def fleet_rule_alerts(spark: SparkSession, out_root: str) -> DataFrame:
