@@ -7,6 +7,7 @@ from relgate.plans import pub
 from relgate.sources.tables import RAW_SCHEMAS
 from relgate.streaming import domains
 from relgate.streaming.epochs import EpochStore
+from relgate.streaming.guards import compact
 from tables import write_tables
 
 T = dt.datetime
@@ -35,6 +36,7 @@ def test_release_stream_equals_batch_apply_across_restarts(spark, scratch):
     commits_before = EpochStore(spark, out).commits().count()
     domains.pub_release_stream_apply(spark, landing, data, out)  # restart with nothing new
     assert EpochStore(spark, out).commits().count() == commits_before
+    compact(spark, out, schema, ["release_id"])
     spark.createDataFrame([r for r in RELEASES if r[5] > 40], schema).coalesce(1).write.mode("append").parquet(landing)
     domains.pub_release_stream_apply(spark, landing, data, out)
 
