@@ -6,9 +6,12 @@ and employees of the suburban department may only drive that make.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relgate.functions.dates import calendar_days, ntz
 from relgate.functions.text import fold
 from relgate.operators.guards import RowRule, apply_batches
 from relgate.operators.integrity import Rule, audit_report, key_violation_rows, reference_violations
@@ -25,6 +28,9 @@ SUBURBAN = "Ngoại thành"
 MAKE = "Toyota"
 MIN_YEAR = 2006
 SEATS = 4
+# Moment open trips are measured at, and how long a trip may stay out.
+AS_OF = dt.datetime(2010, 1, 1)
+MAX_OPEN_DAYS = 10
 
 MESSAGES = {
     "pk_fleet_department": "department code missing or repeated",
@@ -269,3 +275,15 @@ def fleet_assignment_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trip feed into its current state and write it."""
     merged = current_assignments(spark, data_dir).select(*ASSIGNMENT_COLUMNS)
     return write_table(merged, run_dir(spark, "fleet_assignment_current"))
+
+
+def open_trips_overdue(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, days: int = MAX_OPEN_DAYS
+) -> DataFrame:
+    """Current trips still out at ``as_of`` for more than ``days`` calendar days."""
+    moment = ntz(as_of)
+    out = current_assignments(spark, data_dir).where(
+        F.col("returned_at").isNull() & F.col("departed_at").isNotNull() & (F.col("departed_at") <= moment)
+    )
+    out = out.withColumn("days_out", calendar_days(F.col("departed_at"), moment))
+    return out.where(F.col("days_out") > F.lit(days)).select("assignment_id", "employee_id", "vehicle_id", "days_out")

@@ -222,3 +222,14 @@ def test_decimal_and_minute_conformance(spark):
                                "t timestamp_ntz")
     got = [r[0] for r in ts.select(round_to_minute(F.col("t"))).collect()]
     assert got == [T(2006, 1, 1, 10, 1), T(2006, 1, 1, 10, 0), T(1900, 1, 1, 0, 0)]
+
+
+def test_batch_outcomes_agree_with_rejection_report(spark, data_root):
+    from relgate.plans import batches
+
+    data_dir = f"{data_root}/sf0.001"
+    outcomes = {r.table_name: r for r in batches.feed_batch_outcomes(spark, data_dir).collect()}
+    report = batches.feed_rejected_batches(spark, data_dir)
+    rejected = {r[0]: r[1] for r in report.groupBy("table_name").agg(F.count_distinct("batch_id")).collect()}
+    assert {k: v.rejected_batches for k, v in outcomes.items()} == {k: rejected.get(k, 0) for k in outcomes}
+    assert all(0 < v.final_rows and v.rejected_batches < v.batches for v in outcomes.values())
