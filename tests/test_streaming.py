@@ -54,3 +54,45 @@ def test_commit_skips_an_epoch_already_committed(spark, scratch):
     store.commit(1, {"t": df})
     assert store.read("t", df.schema).count() == 2
     assert store.read_last("t", df.schema).count() == 1
+
+
+SLIPS = [
+    ("P1", "R1", T(2006, 1, 1), None, 2, 10),
+    ("P2", "R1", T(2006, 1, 2), None, 1, 30),
+    ("P3", "R9", T(2006, 1, 3), None, 1, 50),  # unknown reader: batch 50 rejected
+    ("P1", "R1", T(2006, 1, 1), T(2006, 1, 5), 1, 70),  # declared count lowered after lines exist
+    ("P2", "R1", T(2006, 1, 2), T(2006, 1, 4), 1, 90),
+]
+LINES = [
+    ("P1", "S1", "I", 20), ("P1", "S2", "I", 20),
+    ("P2", "S1", "I", 40),
+    ("P3", "S1", "I", 60),  # slip never accepted: batch 60 rejected
+    ("P2", "S2", "I", 80), ("P2", "S1", "D", 80),  # P2 stays right, but P1 is mismatched since batch 70
+    ("P1", "S2", "D", 100),  # repairs P1
+    ("P2", "S3", "I", 110), ("P2", "S1", "D", 110),
+]
+
+
+def test_slip_line_stream_holds_back_until_both_feeds_arrive(spark, scratch):
+    from relgate.plans import lib
+    from relgate.streaming import header_detail
+
+    data = write_tables(spark, scratch + "/data", {
+        "lib_reader": [("R1", "An", None, None, None)],
+        "lib_book": [("S1", "X", "Tin học", None), ("S2", "Y", "Tin học", None), ("S3", "Z", "Văn học", None)],
+        "lib_rental": SLIPS,
+        "lib_rental_line": LINES,
+    })
+    slips, lines, out = scratch + "/slips", scratch + "/lines", scratch + "/out"
+    spark.createDataFrame(SLIPS, RAW_SCHEMAS["lib_rental"]).coalesce(1).write.parquet(slips)
+    spark.createDataFrame(LINES[:4], RAW_SCHEMAS["lib_rental_line"]).coalesce(1).write.parquet(lines)
+    header_detail.lib_stream_apply(spark, slips, lines, data, out)
+    spark.createDataFrame(LINES[4:], RAW_SCHEMAS["lib_rental_line"]).coalesce(1).write.mode("append").parquet(lines)
+    header_detail.lib_stream_apply(spark, slips, lines, data, out)
+    header_detail.lib_stream_apply(spark, slips, lines, data, out)
+
+    streamed = {tuple(r) for r in header_detail.stream_lines(spark, out).collect()}
+    batch = {tuple(r) for r in lib.lib_rental_line_guarded_apply(spark, data).collect()}
+    assert streamed == batch == {("P1", "S1", 20), ("P2", "S3", 110)}
+    rejected = {(r.table_name, r.batch_id) for r in header_detail.stream_rejected(spark, out).collect()}
+    assert rejected == {("lib_rental", 50), ("lib_rental_line", 60), ("lib_rental_line", 80)}
