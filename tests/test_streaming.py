@@ -87,6 +87,7 @@ def test_slip_line_stream_holds_back_until_both_feeds_arrive(spark, scratch):
     spark.createDataFrame(SLIPS, RAW_SCHEMAS["lib_rental"]).coalesce(1).write.parquet(slips)
     spark.createDataFrame(LINES[:4], RAW_SCHEMAS["lib_rental_line"]).coalesce(1).write.parquet(lines)
     header_detail.lib_stream_apply(spark, slips, lines, data, out)
+    header_detail.compact(spark, out)
     spark.createDataFrame(LINES[4:], RAW_SCHEMAS["lib_rental_line"]).coalesce(1).write.mode("append").parquet(lines)
     header_detail.lib_stream_apply(spark, slips, lines, data, out)
     header_detail.lib_stream_apply(spark, slips, lines, data, out)
