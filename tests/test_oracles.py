@@ -21,10 +21,8 @@ def find_query(name):
 BATCH_QUERIES = [n for n in available() if find_query(n) is not None]
 
 
-def test_every_sql_file_has_a_query_or_a_stream():
-    streams = {"pub_release_stream_apply", "fleet_assignment_stream_apply", "media_rental_stream_apply",
-               "lib_rule_alerts_stream", "fleet_rule_alerts_stream"}
-    assert set(available()) - set(BATCH_QUERIES) <= streams
+def test_every_sql_file_has_a_query():
+    assert set(available()) == set(BATCH_QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
