@@ -209,11 +209,12 @@ def vehicle_usage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- audit and guarded application ----
 
-def audit_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+def audit_rules(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> list[Rule]:
+    """Every rule of the domain; ``trips`` may pass an already merged trip table."""
     depts = load(spark, data_dir, "fleet_department")
     staff = load(spark, data_dir, "fleet_employee")
     vehicles = load(spark, data_dir, "fleet_vehicle")
-    trips = current_assignments(spark, data_dir)
+    trips = trips if trips is not None else current_assignments(spark, data_dir)
     found = {
         "pk_fleet_department": key_violation_rows(depts, ["dept_id"]),
         "pk_fleet_employee": key_violation_rows(staff, ["employee_id"]),
@@ -227,7 +228,10 @@ def audit_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
 
 
 def fleet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = write_table(audit_report(audit_rules(spark, data_dir)), run_dir(spark, "fleet_audit"))
+    """Violation counts of every rule; the merged trip table is written once for all rules."""
+    out = run_dir(spark, "fleet_audit")
+    trips = write_table(current_assignments(spark, data_dir), f"{out}/current_assignments")
+    report = write_table(audit_report(audit_rules(spark, data_dir, trips)), f"{out}/report")
     return report.select("rule", "violations")
 
 

@@ -255,11 +255,14 @@ def approx_rental_days_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
 # ---- audit ----
 
-def audit_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+def audit_rules(
+    spark: SparkSession, data_dir: str, rentals: DataFrame | None = None, lines: DataFrame | None = None
+) -> list[Rule]:
+    """Every rule of the domain; merged slip and line tables may be passed in."""
     readers = load(spark, data_dir, "lib_reader")
     books = load(spark, data_dir, "lib_book")
-    rentals = current_rentals(spark, data_dir)
-    lines = current_line_pairs(spark, data_dir)
+    rentals = rentals if rentals is not None else current_rentals(spark, data_dir)
+    lines = lines if lines is not None else current_line_pairs(spark, data_dir)
     found = {
         "pk_lib_reader": key_violation_rows(readers, ["reader_id"]),
         "pk_lib_book": key_violation_rows(books, ["book_id"]),
@@ -273,7 +276,11 @@ def audit_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
 
 
 def lib_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = write_table(audit_report(audit_rules(spark, data_dir)), run_dir(spark, "lib_audit"))
+    """Violation counts of every rule; merged slips and lines are written once for all rules."""
+    out = run_dir(spark, "lib_audit")
+    rentals = write_table(current_rentals(spark, data_dir), f"{out}/current_rentals")
+    lines = write_table(current_line_pairs(spark, data_dir), f"{out}/current_lines")
+    report = write_table(audit_report(audit_rules(spark, data_dir, rentals, lines)), f"{out}/report")
     return report.select("rule", "violations")
 
 

@@ -163,11 +163,12 @@ def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- audit and guarded application ----
 
-def audit_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+def audit_rules(spark: SparkSession, data_dir: str, releases: DataFrame | None = None) -> list[Rule]:
+    """Every rule of the domain; ``releases`` may pass an already merged release table."""
     authors = load(spark, data_dir, "pub_author")
     books = load(spark, data_dir, "pub_book")
     links = load(spark, data_dir, "pub_author_book")
-    releases = current_releases(spark, data_dir)
+    releases = releases if releases is not None else current_releases(spark, data_dir)
     found = {
         "pk_pub_author": key_violation_rows(authors, ["author_id"]),
         "pk_pub_book": key_violation_rows(books, ["book_id"]),
@@ -184,9 +185,14 @@ def audit_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
 
 
 def pub_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of every key, reference and business rule; the full
-    report with messages is written under the work folder."""
-    report = write_table(audit_report(audit_rules(spark, data_dir)), run_dir(spark, "pub_audit"))
+    """Violation counts of every key, reference and business rule.
+
+    The merged release table is written once and read by every rule; the
+    full report with messages is written beside it.
+    """
+    out = run_dir(spark, "pub_audit")
+    releases = write_table(current_releases(spark, data_dir), f"{out}/current_releases")
+    report = write_table(audit_report(audit_rules(spark, data_dir, releases)), f"{out}/report")
     return report.select("rule", "violations")
 
 
