@@ -330,7 +330,7 @@ def line_guarded_apply(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     accepted slips and one rejection report for both feeds under ``out_dir``.
     """
     rentals = load(spark, data_dir, "lib_rental")
-    rejected_slips = rejected_batches(rentals, rental_row_rules(spark, data_dir))
+    rejected_slips = write_table(rejected_batches(rentals, rental_row_rules(spark, data_dir)), f"{out_dir}/rejected_slips")
     accepted = accepted_rows(rentals, rejected_slips)
     outcome = guard_detail_batches(
         load(spark, data_dir, "lib_rental_line"),
