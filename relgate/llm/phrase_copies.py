@@ -15,8 +15,9 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from relgate.llm.passages import covered, repeats, sampled_runs, word_tokens
+from relgate.llm.passages import covered, repeats, sampled_runs, word_bounds, word_tokens
 from relgate.sources.tables import load
 
 RESULT = "doc_id long, n_words long, n_removed long, kept string, factors array<struct<start: long, words: long>>"
@@ -63,6 +64,43 @@ def without_copies(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame
     return texts.join(copied_factors(docs, width, gram), "doc_id", "left").mapInArrow(cut, RESULT)
 
 
+_FACTORS = "copied factors"
+
+
+def cut_copies(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame:
+    """The rows of ``docs`` with copied passages cut out of ``text``.
+
+    White space between the words that stay is kept, and texts without copies don't change. Rows that had
+    words and lose them all are dropped. A column ``n_chars`` is brought up to date.
+    """
+
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keep = [], []
+            for text, found in zip(batch.column("text"), batch.column(_FACTORS)):
+                left = text.as_py()
+                if found.is_valid and left is not None:
+                    raw = left.encode()
+                    start, _ = word_bounds(raw)
+                    gone = covered(len(start), found.values.to_pylist(), width)
+                    # A word goes with the white space behind it.
+                    edge = np.flatnonzero(np.diff(np.r_[True, gone, True].astype(np.int8)))
+                    ends = np.r_[start, len(raw)]
+                    left = b"".join(raw[ends[a] : ends[b]] for a, b in zip(edge[::2], edge[1::2])).decode()
+                    keep.append(bool(len(edge)))
+                else:
+                    keep.append(True)
+                texts.append(left)
+            columns = [pa.array(texts, pa.string()) if f == "text" else batch.column(f) for f in names]
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
+
+    factors = copied_factors(docs, width, gram).withColumnRenamed("stretches", _FACTORS)
+    left = docs.join(factors, "doc_id", "left").select(*names, _FACTORS).mapInArrow(cut, docs.schema)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else left
+
+
 def phrase_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, with a digest of what is left."""
     return without_copies(load(spark, data_dir, "documents")).selectExpr(

@@ -214,6 +214,15 @@ def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame
     return prints.join(found, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The rows of ``docs``, less all but the smallest ``doc_id`` of each group of near copies.
+
+    Rows without an id stay, and so do all rows that repeat an id that stays.
+    """
+    gone = near_copies(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def simhash_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, with its fingerprint in hexadecimal."""
     return near_copies(load(spark, data_dir, "documents")).selectExpr(

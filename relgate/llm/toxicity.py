@@ -152,6 +152,17 @@ def scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _scored(docs, model, ToxicityModel.score)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(t.as_py()) < limit for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(read, docs.schema)
+
+
 def fit_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labelled documents that aren't held out."""
     known = labels.where("toxic is not null").select("doc_id", "toxic").where(~held_out(5, 0))
