@@ -234,6 +234,36 @@ def _judge(held, rows, later_only):
     return done, [*(x[last] for x in whole[:-1]), marks[last].astype(np.int8)]
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``doc_id`` may be among ``ids``, and those that surely aren't.
+
+    Only the first part then has to be shuffled for a join. The test is a bit table of a fixed 8 MB, so
+    it is safe to broadcast; with very many ids more rows land in the first part, which stays correct.
+    """
+    place = F.xxhash64(F.col("doc_id").cast("long"))
+    word = F.shiftrightunsigned(place, 44).alias("word")
+    bits = ids.select(word, F.expr("shiftleft(1L, int(xxhash64(cast(doc_id as long)) & 63))").alias("bit"))
+    rows = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(1 << 20, np.int64)
+    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    names = docs.columns
+
+    def part(inside: bool) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column(_PLACE).to_numpy(zero_copy_only=False).view(np.uint64)
+                hit = shared.value.view(np.uint64)[at >> np.uint64(44)] >> (at & np.uint64(63)) & np.uint64(1)
+                yield batch.select(names).filter(pa.array(hit == inside))
+
+        return docs.withColumn(_PLACE, place).mapInArrow(keep, docs.schema)
+
+    return part(True), part(False)
+
+
+_PLACE = "place of the id"
+
+
 def compared(
     docs: DataFrame, found: DataFrame, tokens: Callable[[bytes], np.ndarray], width: int, later_only: bool
 ) -> DataFrame:
@@ -257,7 +287,8 @@ def compared(
                     yield _batch(parts, RUNS)
 
     runs = found.where("compare").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "passages")).alias("runs"))
-    passages = texts(docs).join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(read, RUNS)
+    likely, _ = split_by_ids(texts(docs), found.where("compare"))
+    passages = likely.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(read, RUNS)
     sorted_passages = neighbours(passages, later_only).checkpoint()
     # A passage stands for itself, so only the rows at the ends of partitions are still open.
     place = F.struct("doc_id", "start")
@@ -269,19 +300,17 @@ def compared(
     return sorted_passages.where("not compare").unionByName(again.select(*sorted_passages.columns))
 
 
-def repeats(
-    docs: DataFrame, runs: DataFrame, tokens: Callable[[bytes], np.ndarray], width: int, later_only: bool
-) -> DataFrame:
-    """Per document, its stretches of repeated passages: ``doc_id`` and ``stretches`` (start, passages)."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    found = neighbours(runs, later_only).checkpoint()
-    return gathered(found, compared(docs, found, tokens, width, later_only))
-
+def with_stretches(docs: DataFrame, found: DataFrame, single: DataFrame, name: str = "stretches") -> DataFrame:
+    """Add the repeated runs and single passages of each document, as an array ``name``.
 
-def gathered(found: DataFrame, single: DataFrame) -> DataFrame:
-    """Collect the repeated runs and single passages of each document."""
-    stretches = found.where("not compare").unionByName(single)
-    return stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("stretches"))
+    The array is null for documents without any. Each element has a ``start`` and a number of ``passages``.
+    """
+    repeated = found.where("not compare").unionByName(single)
+    stretches = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias(name))
+    likely, others = split_by_ids(docs, repeated)
+    return likely.join(stretches, "doc_id", "left").select(*docs.columns, name).unionByName(
+        others.withColumn(name, F.lit(None).cast(stretches.schema[name].dataType))
+    )
 
 
 def covered(n: int, stretches: list[dict], width: int) -> np.ndarray:

@@ -17,18 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgate.llm.passages import covered, repeats, sampled_runs, word_bounds, word_tokens
+from relgate.llm.passages import compared, covered, neighbours, sampled_runs, with_stretches, word_bounds, word_tokens
+from relgate.session import ensure_checkpoint_dir
 from relgate.sources.tables import load
 
 RESULT = "doc_id long, n_words long, n_removed long, kept string, factors array<struct<start: long, words: long>>"
 
 
-def copied_factors(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame:
-    """Per document, the repeated stretches: runs of ``width``-word passages that also start earlier.
+def with_factors(docs: DataFrame, width: int, gram: int, name: str) -> DataFrame:
+    """Add each document's runs of ``width``-word passages that also start earlier.
 
     Earlier means a smaller ``doc_id``, or an earlier word of the same document.
     """
-    return repeats(docs, sampled_runs(docs, word_tokens, width, gram), word_tokens, width, later_only=True)
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = neighbours(sampled_runs(docs, word_tokens, width, gram), later_only=True).checkpoint()
+    return with_stretches(docs, found, compared(docs, found, word_tokens, width, later_only=True), name)
 
 
 def without_copies(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame:
@@ -61,7 +64,7 @@ def without_copies(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame
             )
 
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as binary) text")
-    return texts.join(copied_factors(docs, width, gram), "doc_id", "left").mapInArrow(cut, RESULT)
+    return with_factors(texts, width, gram, "stretches").mapInArrow(cut, RESULT)
 
 
 _FACTORS = "copied factors"
@@ -96,8 +99,7 @@ def cut_copies(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if f == "text" else batch.column(f) for f in names]
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
 
-    factors = copied_factors(docs, width, gram).withColumnRenamed("stretches", _FACTORS)
-    left = docs.join(factors, "doc_id", "left").select(*names, _FACTORS).mapInArrow(cut, docs.schema)
+    left = with_factors(docs, width, gram, _FACTORS).mapInArrow(cut, docs.schema)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else left
 
 

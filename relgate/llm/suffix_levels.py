@@ -2,7 +2,7 @@
 
 The index is a short list of levels. Each level is a suffix array of everything that one or more
 batches brought: sampled suffixes (see ``passages``), sorted by their leading bytes and stored as a
-table. A new batch gets its own array, which is merged in sorted order against all levels to find the
+table. A new array consists of one sorted file per task; merging makes one order of all files. A new batch gets its own array, which is merged in sorted order against all levels to find the
 long matches, and then joins the list. Levels of the same rank merge into one of the next rank, so
 there are never more than log2(batches) of them and each suffix is rewritten as often at most.
 """
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgate.llm.passages import byte_tokens, compared, covered, gathered, neighbours, sampled_runs
+from relgate.llm.passages import byte_tokens, compared, covered, neighbours, sampled_runs, with_stretches
 from relgate.session import ensure_checkpoint_dir, run_dir
 from relgate.sources.tables import load
 
@@ -48,12 +48,12 @@ class SuffixLevels:
     def _merge(self) -> None:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (rank, last), (_, before) = self.levels.pop(), self.levels.pop()
-            self.levels.append((rank + 1, self._write(before.unionByName(last))))
+            self.levels.append((rank + 1, self._write(before.unionByName(last).repartitionByRange("key"))))
 
     def _write(self, runs: DataFrame) -> DataFrame:
         path = f"{self.folder}/{self._written}"
         self._written += 1
-        runs.repartitionByRange("key").sortWithinPartitions("key", "context").write.parquet(path)
+        runs.sortWithinPartitions("key", "context").write.parquet(path)
         return self.spark.read.schema(runs.schema).parquet(path)
 
 
@@ -69,7 +69,7 @@ def without_repeats(docs: DataFrame, width: int = 400, gram: int = 256, batches:
     levels = SuffixLevels(docs.sparkSession, width, gram)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     found = reduce(DataFrame.unionByName, [levels.add(docs.where(part == i)) for i in range(batches)])
-    stretches = gathered(found, compared(docs, found, byte_tokens, width, later_only=False))
+    single = compared(docs, found, byte_tokens, width, later_only=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +90,7 @@ def without_repeats(docs: DataFrame, width: int = 400, gram: int = 256, batches:
             )
 
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as binary) text")
-    return texts.join(stretches, "doc_id", "left").mapInArrow(cut, RESULT)
+    return with_stretches(texts, found, single).mapInArrow(cut, RESULT)
 
 
 def suffix_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
