@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 MINUTE_TYPE_FIRST = "1900-01-01 00:00:00"
 MINUTE_TYPE_LAST = "2079-06-06 23:59:00"
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_MINUTE_MICROS = 60_000_000
-
-
 def ntz(value: str | dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal, so comparisons stay pushable to Parquet."""
     text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
@@ -39,15 +35,25 @@ def in_year(ts: Column, year: int) -> Column:
     return (ts >= ntz(f"{year:04d}-01-01 00:00:00")) & (ts < ntz(f"{year + 1:04d}-01-01 00:00:00"))
 
 
+def _seconds(ts: Column) -> Column:
+    """Seconds and microseconds of the minute, exactly."""
+    return F.date_part(F.lit("SECOND"), ts)
+
+
 def round_to_minute(ts: Column) -> Column:
-    """Nearest minute, exactly 30 seconds rounding up, as ``timestamp_ntz``.
+    """Nearest minute, exactly 30 seconds rounding up, as ``timestamp_ntz``."""
+    later = ts + F.expr("INTERVAL '30' SECOND")
+    zero = F.lit(0)
+    return later - F.make_dt_interval(zero, zero, zero, _seconds(later))
 
-    Works on microseconds since the epoch of the wall clock, so no time zone
-    (with its historical second offsets) takes part.
-    """
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
-    minutes = F.floor((micros + F.lit(_MINUTE_MICROS // 2)) / F.lit(_MINUTE_MICROS))
-    return F.timestamp_add("MINUTE", minutes, F.expr(_EPOCH))
+
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock, where every day has 24 hours."""
+
+    def of_day(ts: Column) -> Column:
+        return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000 + (_seconds(ts) * 1_000_000).cast("long")
+
+    return calendar_days(start, end).cast("long") * 86_400_000_000 + of_day(end) - of_day(start)
 
 
 def outside_minute_range(ts: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, digits and at most one decimal point, nothing else.
-PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _round_plain_text(text: Column, scale: int) -> Column:
@@ -51,13 +51,23 @@ def conform_text_decimal(text: Column, precision: int, scale: int) -> tuple[Colu
 def shortest_double_text(x: Column) -> Column:
     """A double in its shortest round-trip decimal form, without exponent.
 
-    Spark prints doubles with the JVM's shortest representation; values that
-    come out in scientific notation are expanded into plain digits.
+    Spark prints doubles with the JVM's shortest representation. Where that has
+    an exponent, its digits are moved to their places.
     """
-    text = x.cast("string")
-    plain = x.cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"[.]$", ".0")
-    return F.when(text.contains("E"), plain).otherwise(text)
+    return F.transform(F.array(x.cast("string")), _without_exponent)[0]
+
+
+def _without_exponent(text: Column) -> Column:
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    first = F.regexp_extract(text, r"^-?([0-9])[.]", 1)
+    rest = F.regexp_replace(F.regexp_extract(text, r"[.]([0-9]+)E", 1), r"^0$", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    shift = F.greatest(power, F.length(rest))
+    whole = F.concat(first, F.rpad(rest, shift, "0").substr(F.lit(1), power))
+    left = F.coalesce(F.nullif(rest.substr(power + 1, F.length(rest)), F.lit("")), F.lit("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    plain = F.when(power < 0, small).otherwise(F.concat(whole, F.lit("."), left))
+    return F.when(text.contains("E"), F.concat(sign, plain)).otherwise(text)
 
 
 def conform_double_decimal(x: Column, precision: int, scale: int) -> tuple[Column, Column, Column]:
@@ -67,6 +77,12 @@ def conform_double_decimal(x: Column, precision: int, scale: int) -> tuple[Colum
     """
     raw = shortest_double_text(x)
     finite = ~(F.isnan(x) | x.isin(float("inf"), float("-inf")))
-    value, issue = conform_text_decimal(F.when(finite, raw).otherwise(F.lit("NaN")), precision, scale)
-    issue = F.when(x.isNull(), F.lit(None).cast("string")).otherwise(issue)
-    return raw, value, issue
+    text = F.when(finite, raw).otherwise(F.lit("NaN"))
+
+    def parsed(t: Column) -> Column:
+        value, issue = conform_text_decimal(t, precision, scale)
+        return F.struct(value.alias("value"), issue.alias("issue"))
+
+    # As a lambda's argument the text is worked out once, not at each place that uses it.
+    found = F.transform(F.array(text), parsed)[0]
+    return raw, found["value"], F.when(x.isNotNull(), found["issue"])

@@ -10,19 +10,14 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ICU collation: case-insensitive at secondary strength (accents still count),
-# canonically equivalent forms (NFC/NFD) equal, trailing U+0020 ignored.
-FORGIVING_COLLATION = "UNICODE_CI_RTRIM"
-
-
 def fold_text(value: str | None) -> str | None:
     """NFC, full case folding, NFC again, then trailing U+0020 blanks removed.
 
-    Accents stay significant: 'Ngoai thanh' is not 'Ngoại thành'. This is the
-    definition ``fold`` implements on the JVM.
+    Accents stay significant: 'Ngoai thanh' is not 'Ngoại thành'.
     """
     if value is None:
         return None
@@ -31,18 +26,23 @@ def fold_text(value: str | None) -> str | None:
 
 
 def fold(col: Column) -> Column:
-    """A collated form of ``col`` whose equality is ``fold_text`` equality.
+    """``fold_text`` as a column, computed in Arrow batches.
 
-    Upper-casing first expands characters such as 'ß' into 'SS', as full case
-    folding does; the collation then ignores case, composition and trailing
-    blanks. Both sides of a comparison must be folded.
+    Spark has no expression for it: its collations also ignore the width of
+    letters and invisible characters. Use it on dimension tables only.
     """
-    return F.collate(F.upper(col), FORGIVING_COLLATION)
+
+    def folded(values: pd.Series) -> pd.Series:
+        from unicodedata import normalize  # the workers need nothing else
+
+        return values.map(lambda v: normalize("NFC", normalize("NFC", v).casefold()).rstrip(" "), na_action="ignore")
+
+    return F.pandas_udf(folded, "string")(col)
 
 
 def strip_trailing_blanks(col: Column) -> Column:
     """Remove trailing U+0020 only (other white space is kept)."""
-    return F.regexp_replace(col, " +$", "")
+    return F.rtrim(col)
 
 
 def char_count(col: Column) -> Column:

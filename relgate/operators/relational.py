@@ -93,7 +93,10 @@ def top_with_ties(
     values = df.groupBy(*partition, measure).agg(F.count(F.lit(1)).alias("_rows"))
     order = F.col(measure).desc_nulls_last()
     by_value = Window.partitionBy(*partition).orderBy(order) if partition else Window.orderBy(order)
-    top_values = values.withColumn("_pos", F.row_number().over(by_value)).where(F.col("_pos") <= n)
+    if partition:
+        top_values = values.withColumn("_pos", F.row_number().over(by_value)).where(F.col("_pos") <= n)
+    else:  # only the n largest values reach the task that ranks them, whatever n is
+        top_values = values.orderBy(order).limit(n)
     higher = by_value.rowsBetween(Window.unboundedPreceding, -1)
     ranks = top_values.withColumn(
         rank_col, (F.lit(1) + F.coalesce(F.sum("_rows").over(higher), F.lit(0))).cast("int")

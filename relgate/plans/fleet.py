@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgate.functions.dates import calendar_days, ntz
-from relgate.functions.text import fold
+from relgate.functions.dates import calendar_days, elapsed_micros, ntz
+from relgate.functions.text import fold, fold_text
 from relgate.operators.guards import RowRule, apply_batches
 from relgate.operators.integrity import Rule, audit_report, key_violation_rows, reference_violations
 from relgate.operators.relational import divide, group_leaders, having_match
@@ -76,8 +76,8 @@ def department_make_violations(
     columns are folded; the trip feed is matched by semi joins on codes.
     """
     if relaxed:
-        dept_match = fold(F.col("dept_name")) == fold(F.lit(dept))
-        make_other = fold(F.col("make")) != fold(F.lit(make))
+        dept_match = fold(F.col("dept_name")) == F.lit(fold_text(dept))
+        make_other = fold(F.col("make")) != F.lit(fold_text(make))
     else:
         dept_match = F.col("dept_name") == F.lit(dept)
         make_other = F.col("make") != F.lit(make)
@@ -196,7 +196,7 @@ def vehicle_usage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     per_vehicle = trips.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(done, F.lit(1))).alias("completed"),
-        F.sum(F.when(done, F.timestamp_diff("MICROSECOND", F.col("departed_at"), F.col("returned_at")))).alias("_us"),
+        F.sum(F.when(done, elapsed_micros(F.col("departed_at"), F.col("returned_at")))).alias("_us"),
     )
     vehicles = load(spark, data_dir, "fleet_vehicle").select("vehicle_id")
     return vehicles.join(per_vehicle, "vehicle_id", "left").select(

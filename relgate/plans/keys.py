@@ -95,7 +95,9 @@ def feed_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         feed = load(spark, data_dir, name)
         keys = TABLE_KEYS[name]
         body = [c for c in feed.columns if c != "batch_id"]
-        stats = feed.groupBy(*keys).agg(
+        # Most keys occur once; only the others are worth comparing whole rows.
+        repeated = feed.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+        stats = feed.join(repeated, keys, "left_semi").groupBy(*keys).agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct("batch_id").alias("batch_count"),
             F.count_distinct(F.struct(*[F.col(c) for c in body])).alias("version_count"),

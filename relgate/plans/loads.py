@@ -31,23 +31,22 @@ def split_by_key(df: DataFrame, keys: list[str], keep_one_copy: bool = False) ->
 
     A NULL key part gives 'null_key'. A shared key gives 'duplicate_key' for
     every row carrying it; with ``keep_one_copy`` (a key that is the whole
-    row) one copy is kept and only the extra copies are 'duplicate_copy'.
+    row) one copy is kept and the others become one 'duplicate_copy' row.
+    ``copies`` says how many rows each quarantined row stands for.
     """
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    nulls = df.where(any_null).withColumn("reason", F.lit("null_key"))
+    one = F.lit(1).cast("long")
+    nulls = df.where(any_null).withColumns({"reason": F.lit("null_key"), "copies": one})
     rest = df.where(~any_null)
     if keep_one_copy:
         # The key is the whole row: keep one copy, set the extra copies aside.
         counted = rest.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        extra = counted.where(F.col("_n") > 1).select(
-            *df.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")
-        )
-        aside = nulls.unionByName(extra.drop("_copy").withColumn("reason", F.lit("duplicate_copy")))
-        return counted.drop("_n"), aside
+        extra = counted.where(F.col("_n") > 1).withColumns({"reason": F.lit("duplicate_copy"), "copies": F.col("_n") - 1})
+        return counted.drop("_n"), nulls.unionByName(extra.drop("_n"))
     shared = rest.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    aside = nulls.unionByName(rest.join(shared, list(keys), "left_semi").withColumn("reason", F.lit("duplicate_key")))
+    aside = nulls.unionByName(rest.join(shared, list(keys), "left_semi").withColumns({"reason": F.lit("duplicate_key"), "copies": one}))
     return rest.join(shared, list(keys), "left_anti"), aside
 
 
@@ -88,7 +87,7 @@ def load_domain(
         if extra_quarantine and name in extra_quarantine:
             rule_name, breaks = extra_quarantine[name]
             broken = F.coalesce(breaks, F.lit(False))
-            quarantined = quarantined.unionByName(keep.where(broken).withColumn("reason", F.lit(rule_name)))
+            quarantined = quarantined.unionByName(keep.where(broken).withColumns({"reason": F.lit(rule_name), "copies": F.lit(1).cast("long")}))
             keep = keep.where(~broken)
         written = write_table(conformed(keep, name), f"{namespace_dir}/{name}")
         aside = write_table(quarantined, f"{namespace_dir}/_quarantine/{name}")
@@ -96,11 +95,11 @@ def load_domain(
             F.count(F.lit(1)).alias("rows_written"),
             F.count(F.when(F.size("conform_flags") > 0, F.lit(1))).alias("rows_flagged"),
         )
-        q = aside.agg(F.count(F.lit(1)).alias("rows_quarantined"))
+        q = aside.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_quarantined"))
         summaries.append(
-            w.crossJoin(q).select(
+            w.crossJoin(q).crossJoin(raw.agg(F.count(F.lit(1)).alias("rows_read"))).select(
                 F.lit(name).alias("table_name"),
-                (F.col("rows_written") + F.col("rows_quarantined")).alias("rows_read"),
+                "rows_read",
                 "rows_written",
                 "rows_quarantined",
                 "rows_flagged",

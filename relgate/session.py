@@ -14,24 +14,24 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "8g", **conf: str
+    master: str | None = None, shuffle_partitions: int | None = None, driver_memory: str | None = None, **conf: str
 ) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
-    On a cluster, leave ``master`` to spark-submit and size
+    What isn't given stays as spark-submit or the cluster set it. Size
     ``shuffle_partitions`` to the data (about 128-256 MB per partition).
     """
-    builder = SparkSession.builder.master(master).appName("relgate")
-    settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    settings["spark.driver.memory"] = driver_memory
-    settings["spark.ui.enabled"] = "false"
-    settings["spark.ui.showConsoleProgress"] = "false"
-    settings.update(conf)
+    builder = SparkSession.builder.appName("relgate")
+    if master:
+        builder = builder.master(master)
+    given = {"spark.sql.shuffle.partitions": shuffle_partitions, "spark.driver.memory": driver_memory}
+    settings = DEFAULT_CONF | {k: str(v) for k, v in given.items() if v is not None} | conf
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -12,9 +12,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from relgate.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=4, driver_memory="4g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="relgate-tests-"))
+    folder = {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="relgate-tests-")}
+    session = build_session("local[4]", shuffle_partitions=4, driver_memory="4g", **folder)
     yield session
 
 

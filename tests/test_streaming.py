@@ -90,10 +90,62 @@ def test_slip_line_stream_holds_back_until_both_feeds_arrive(spark, scratch):
     header_detail.compact(spark, out)
     spark.createDataFrame(LINES[4:], RAW_SCHEMAS["lib_rental_line"]).coalesce(1).write.mode("append").parquet(lines)
     header_detail.lib_stream_apply(spark, slips, lines, data, out)
-    header_detail.lib_stream_apply(spark, slips, lines, data, out)
+    header_detail.lib_stream_apply(spark, slips, lines, data, out, closed=True)
 
     streamed = {tuple(r) for r in header_detail.stream_lines(spark, out).collect()}
     batch = {tuple(r) for r in lib.lib_rental_line_guarded_apply(spark, data).collect()}
     assert streamed == batch == {("P1", "S1", 20), ("P2", "S3", 110)}
     rejected = {(r.table_name, r.batch_id) for r in header_detail.stream_rejected(spark, out).collect()}
     assert rejected == {("lib_rental", 50), ("lib_rental_line", 60), ("lib_rental_line", 80)}
+
+
+def test_a_marker_folder_left_by_a_stop_is_filled(spark, scratch):
+    store = EpochStore(spark, scratch)
+    df = spark.createDataFrame([(1,)], "x int")
+    store.commit(0, {"t": df})
+    # What a stop leaves behind while the next marker is being written.
+    df.where("x > 1").selectExpr("0L epoch", "'' attempt").coalesce(1).write.parquet(f"{scratch}/_commits/seq=1")
+    assert store.commit(1, {"t": df}) == 1
+    assert store.read("t", df.schema).count() == 2
+
+
+def test_a_batch_in_two_files_is_judged_whole(spark, scratch):
+    releases = [("R1", "B1", T(2006, 1, 1), 5, "Trẻ", 10), ("R2", "B1", T(2006, 1, 2), 5, "Trẻ", 20), ("R3", "B9", T(2006, 1, 3), 5, "Trẻ", 20)]
+    data = write_tables(spark, scratch + "/data", {"pub_book": [("B1", "t", "Văn học")], "pub_release": releases})
+    landing, out, schema = scratch + "/landing", scratch + "/out", RAW_SCHEMAS["pub_release"]
+    for row in releases:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
+        domains.pub_release_stream_apply(spark, landing, data, out, max_files=1)
+    streamed = {tuple(r) for r in domains.pub_release_table(spark, out).select(*schema.fieldNames()).collect()}
+    assert streamed == {tuple(r) for r in pub.pub_release_guarded_apply(spark, data).collect()} == {releases[0]}
+
+
+def test_a_lagging_line_feed_is_waited_for(spark, scratch):
+    from relgate.plans import lib
+    from relgate.streaming import header_detail
+
+    # Batch 90 changes the declared count before the lines of batch 80 arrive.
+    slips = [("P1", "R1", T(2006, 1, 1), None, 1, 10), ("P1", "R1", T(2006, 1, 1), None, 2, 90)]
+    lines = [("P1", "S1", "I", 20), ("P1", "S1", "D", 80), ("P1", "S2", "I", 80)]
+    data = write_tables(spark, scratch + "/data", {
+        "lib_reader": [("R1", "An", None, None, None)],
+        "lib_book": [("S1", "X", "Tin học", None), ("S2", "Y", "Tin học", None)],
+        "lib_rental": slips, "lib_rental_line": lines,
+    })
+    slip_dir, line_dir, out = scratch + "/slips", scratch + "/lines", scratch + "/out"
+    spark.createDataFrame(slips, RAW_SCHEMAS["lib_rental"]).coalesce(1).write.parquet(slip_dir)
+    for part in (lines[:2], lines[2:]):
+        spark.createDataFrame(part, RAW_SCHEMAS["lib_rental_line"]).coalesce(1).write.mode("append").parquet(line_dir)
+        header_detail.lib_stream_apply(spark, slip_dir, line_dir, data, out)
+    header_detail.lib_stream_apply(spark, slip_dir, line_dir, data, out, closed=True)
+    streamed = {tuple(r) for r in header_detail.stream_lines(spark, out).collect()}
+    assert streamed == {tuple(r) for r in lib.lib_rental_line_guarded_apply(spark, data).collect()} == {("P1", "S2", 80)}
+
+
+def test_reads_after_compaction_skip_older_folders(spark, scratch):
+    store, schema = EpochStore(spark, scratch), RAW_SCHEMAS["pub_release"]
+    rows = spark.createDataFrame(RELEASES[:1], schema)
+    store.commit(0, {"applied": rows})
+    compact(spark, scratch, schema, ["release_id"])
+    plan = domains.pub_release_table(spark, scratch)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(seq" in plan and " > 1)" in plan
