@@ -26,7 +26,9 @@ from relgate.sources.tables import load
 SAMPLE = 16_384
 LIST = 256
 MAX_LISTS = 2048
-BLOCK = 2048
+# Neighbouring lists stand on one shelf, whose best vectors are merged before they are sent on.
+SHELF = 32
+BLOCK = 16_384
 DEGREE = 16
 
 
@@ -148,18 +150,25 @@ def _listed(vectors: DataFrame, lists_of) -> DataFrame:
 
 
 def _best(queries: pd.DataFrame, stored: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` largest inner products of each query within one block of a list."""
-    out: list[tuple[np.ndarray, ...]] = []
-    if len(queries) and len(stored):
-        stored = stored.sort_values("node")
-        x, node, k = matrix(stored["embedding"]), stored["node"].to_numpy(), min(k, len(stored))
-        for first in range(0, len(queries), 512):
-            part = queries[first : first + 512]
+    """The ``k`` largest inner products of each query among the lists that it reads on one shelf."""
+    found = [pd.DataFrame({"query": [], "node": [], "score": []})]
+    lists = dict(list(stored.sort_values("node").groupby("list")))
+    for name, asking in queries.groupby("list"):
+        if name not in lists:
+            continue
+        x, node = matrix(lists[name]["embedding"]), lists[name]["node"].to_numpy()
+        n = min(k, len(node))
+        for first in range(0, len(asking), 512):
+            part = asking[first : first + 512]
             scores = matrix(part["embedding"]) @ x.T
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            out.append((np.repeat(part["node"].to_numpy(), k), node[top].ravel(), np.take_along_axis(scores, top, 1).ravel()))
-    columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
-    return pd.DataFrame(dict(zip(("query", "node", "score"), columns))).astype({"query": "int64", "node": "int64", "score": "float64"})
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+            found.append(pd.DataFrame({
+                "query": np.repeat(part["node"].to_numpy(), n), "node": node[top].ravel(),
+                "score": np.take_along_axis(scores, top, 1).ravel(),
+            }))
+    best = pd.concat(found[1:] or found, ignore_index=True).sort_values(["query", "score", "node"], ascending=[True, False, True])
+    best = best.drop_duplicates(["query", "node"]).groupby("query").head(k)
+    return best.astype({"query": "int64", "node": "int64", "score": "float64"})
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.98) -> DataFrame:
@@ -199,17 +208,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     probed = _listed(probing.select("node", "embedding"), lambda x: shared.value.probes(x, ratio))
     posted, probed = posted.checkpoint(), probed.checkpoint()
 
-    # Long lists are cut into blocks on both sides; every block of queries meets every block of vectors.
-    sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).join(
-        probed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks")), "list"
+    # Full shelves are cut into blocks on both sides; every block of queries meets every block of vectors.
+    shelf = F.expr(f"int(list / {SHELF})")
+    posted, probed = posted.withColumn("shelf", shelf), probed.withColumn("shelf", shelf)
+    sizes = posted.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).join(
+        probed.groupBy("shelf").agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("query_blocks")), "shelf"
     )
-    stored = posted.join(sizes, "list").selectExpr(
-        "node", "embedding", "list", "int(pmod(xxhash64(node), blocks)) block", "explode(sequence(0, query_blocks - 1)) query_block"
+    stored = posted.join(sizes, "shelf").selectExpr(
+        "node", "embedding", "list", "shelf", "int(pmod(xxhash64(node), blocks)) block", "explode(sequence(0, query_blocks - 1)) query_block"
     )
-    asking = probed.join(sizes, "list").selectExpr(
-        "node", "embedding", "list", "explode(sequence(0, blocks - 1)) block", "int(pmod(xxhash64(node), query_blocks)) query_block"
+    asking = probed.join(sizes, "shelf").selectExpr(
+        "node", "embedding", "list", "shelf", "explode(sequence(0, blocks - 1)) block", "int(pmod(xxhash64(node), query_blocks)) query_block"
     )
-    cell = ["list", "block", "query_block"]
+    cell = ["shelf", "block", "query_block"]
     found = asking.groupBy(*cell).cogroup(stored.groupBy(*cell)).applyInPandas(
         lambda q, s: _best(q, s, k + 1), "query long, node long, score double"
     )
