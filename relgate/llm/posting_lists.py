@@ -89,7 +89,7 @@ class CentroidGraph:
             best = np.where(closed[rows], np.inf, found[rows])
             at = best.argmin(axis=1)
             # A little slack lets the walk pass a worse centroid on the way to better ones.
-            near = best[np.arange(len(rows)), at] <= found[rows].min(axis=1) * max(ratio, 1.1)
+            near = best[np.arange(len(rows)), at] <= found[rows].min(axis=1) * max(ratio, 1.04)
             near &= np.isfinite(best[np.arange(len(rows)), at])
             rows, at = rows[near], at[near]
             closed[rows, at] = True
@@ -99,7 +99,7 @@ class CentroidGraph:
         found[found > found.min(axis=1, keepdims=True) * ratio + 1e-12] = np.inf
         return found
 
-    def homes(self, x: np.ndarray, ratio: float = 1.1) -> list[np.ndarray]:
+    def homes(self, x: np.ndarray, ratio: float = 1.04) -> list[np.ndarray]:
         """The lists that store each vector: the nearest, and others about as near.
 
         A list is left out if its centroid is closer to one already chosen than to the vector, as that
