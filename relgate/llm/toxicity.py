@@ -79,9 +79,12 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
+def fit(labelled: DataFrame, docs: DataFrame | None = None) -> ToxicityModel:
     """Learn from all rows (``doc_id``, ``text``, ``toxic`` 0 or 1) whose text isn't null.
 
+    If ``labelled`` is itself a join, give the ``docs`` that it took its texts from. The few texts for the
+    scale are then read there, and the join isn't made again for them.
+
     The model keeps the ``MAX_EXPRESSIONS`` most telling expressions, so it can be broadcast. The scale
     of the scores is fitted on at most ``CALIBRATION_ROWS`` rows. If either class is missing, every text
     scores near 0.
@@ -115,7 +118,8 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     rows = telling.orderBy(F.desc("gain"), "key").limit(MAX_EXPRESSIONS).select("key", "ratio").toPandas().sort_values("key")
     model = ToxicityModel(rows["key"].to_numpy(np.int64), rows["ratio"].to_numpy(float))
     ids = labelled.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
-    sample = labelled.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = labelled if docs is None else docs.where("text is not null")
+    sample = texts.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi")
     ratios = _scored(sample, model, ToxicityModel.ratio).join(ids.distinct(), "doc_id").select("score", "toxic").toPandas()
     model.slope, model.offset = logistic(ratios["score"].to_numpy(float), ratios["toxic"].to_numpy(float))
     return model
@@ -164,9 +168,13 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) ->
 
 
 def fit_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the labelled documents that aren't held out."""
+    """Learn from the labelled documents that aren't held out.
+
+    Labels grow with the documents, so they are merged at every size and never broadcast.
+    """
     known = labels.where("toxic is not null").select("doc_id", "toxic").where(~held_out(5, 0))
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    texts = docs.select("doc_id", "text")
+    return fit(texts.join(known.hint("merge"), "doc_id"), texts)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
