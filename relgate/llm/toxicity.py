@@ -2,11 +2,12 @@
 
 One model describes toxic texts, the other ordinary ones. As in Kneser-Ney smoothing, an expression (a
 word) counts by the number of different contexts it occurs in, here texts, so that a word repeated a
-thousand times in one text weighs no more than once. Each count is discounted, and the mass set free
+thousand times in one text weighs no more than once in the models. Each count is discounted, and the mass set free
 goes to a backoff distribution that both classes share. Expressions too rare to tell the classes apart
 are left to the shared backoff alone, where both models give them the same probability.
 
-A text's score compares the two log-likelihoods, divided by its number of different words.
+A text's score compares the two log-likelihoods of all its words, repeated ones included, divided by
+their number. So it depends on how dense toxic words are, not on how long the text is.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def expressions(text: str | None) -> np.ndarray:
-    """Hashes of the different words of a text, ignoring case and ASCII punctuation."""
+    """Hashes of all words of a text, repeated ones included, ignoring case and ASCII punctuation."""
     if not text:
         return np.empty(0, np.int64)
-    return np.unique(word_tokens(text.lower().encode("utf-8", "replace").translate(_WORDS)).view(np.int64))
+    return word_tokens(text.lower().encode("utf-8", "replace").translate(_WORDS)).view(np.int64)
 
 
 @dataclass
@@ -48,7 +49,7 @@ class ToxicityModel:
     offset: float = -20.0
 
     def ratio(self, text: str | None) -> float:
-        """Length-normalised log-likelihood ratio of toxic to ordinary."""
+        """Log-likelihood ratio of toxic to ordinary, per word of the text."""
         words = expressions(text)
         if not len(words) or not len(self.keys):
             return 0.0
@@ -67,7 +68,7 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             found: list[list[np.ndarray]] = [[], []]
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-                found[toxic].append(expressions(text.as_py()))
+                found[toxic].append(np.unique(expressions(text.as_py())))
             for toxic, parts in enumerate(found):
                 if parts:
                     keys, n = np.unique(np.concatenate(parts), return_counts=True)

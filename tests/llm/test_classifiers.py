@@ -70,6 +70,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert found[found[:, 1] == 0, 0].mean() < 0.01
 
 
+def test_toxicity_of_long_texts(spark):
+    # Made-up texts of many different words; every twentieth word of the toxic one is a toxic expression.
+    model = toxicity.fit(spark.createDataFrame(toxic_rows(800), "doc_id long, text string, toxic int"))
+    plain = [f"word{i}" for i in range(5000)]
+    toxic = [("grumble", "snarl")[i // 20 % 2] if i % 20 == 0 else word for i, word in enumerate(plain)]
+    assert model.score(" ".join(plain)) < 0.5 <= model.score(" ".join(toxic))
+    assert model.ratio(" ".join(toxic)) == pytest.approx(model.ratio(" ".join(toxic[:200])))
+
+
 def test_toxicity_of_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 0), (None, "a b", None), (3, "x", 1), (3, "x", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
