@@ -86,9 +86,9 @@ def fit(labelled: DataFrame, docs: DataFrame | None = None) -> ToxicityModel:
     If ``labelled`` is itself a join, give the ``docs`` that it took its texts from. The few texts for the
     scale are then read there, and the join isn't made again for them.
 
-    The model keeps the ``MAX_EXPRESSIONS`` most telling expressions, so it can be broadcast. The scale
-    of the scores is fitted on at most ``CALIBRATION_ROWS`` rows. If either class is missing, every text
-    scores near 0.
+    Raises ``ValueError`` if more than ``MAX_EXPRESSIONS`` expressions tell the classes apart, which would
+    make the model too large to broadcast. The scale of the scores is fitted on at most
+    ``CALIBRATION_ROWS`` rows. If either class is missing, every text scores near 0.
     """
     labelled = labelled.where("text is not null and toxic in (0, 1)").selectExpr("doc_id", "cast(text as string) text", "cast(toxic as int) toxic")
     ensure_checkpoint_dir(labelled.sparkSession)
@@ -116,7 +116,9 @@ def fit(labelled: DataFrame, docs: DataFrame | None = None) -> ToxicityModel:
     telling = counts.selectExpr(
         "key", f"ln({probability('toxic')} / {probability('plain')}) ratio", f"2 * ({surprise('toxic')} + {surprise('plain')}) gain"
     ).where(F.col("gain") >= 2 * math.log(total.n))
-    rows = telling.orderBy(F.desc("gain"), "key").limit(MAX_EXPRESSIONS).select("key", "ratio").toPandas().sort_values("key")
+    rows = telling.select("key", "ratio").limit(MAX_EXPRESSIONS + 1).toPandas().sort_values("key")
+    if len(rows) > MAX_EXPRESSIONS:
+        raise ValueError(f"more than {MAX_EXPRESSIONS} expressions tell the classes apart")
     model = ToxicityModel(rows["key"].to_numpy(np.int64), rows["ratio"].to_numpy(float))
     ids = labelled.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
     texts = labelled if docs is None else docs.where("text is not null")

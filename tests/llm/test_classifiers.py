@@ -79,6 +79,12 @@ def test_toxicity_of_long_texts(spark):
     assert model.ratio(" ".join(toxic)) == pytest.approx(model.ratio(" ".join(toxic[:200])))
 
 
+def test_too_many_toxic_expressions_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_EXPRESSIONS", 1)
+    with pytest.raises(ValueError):
+        toxicity.fit(spark.createDataFrame(toxic_rows(800), "doc_id long, text string, toxic int"))
+
+
 def test_toxicity_of_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 0), (None, "a b", None), (3, "x", 1), (3, "x", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
