@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2048."""
-    return packing.packed(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    """Place the tokens of all documents in sequences of 2048, with their ids."""
+    return packing.packed(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", with_ids=True)
 
 
 STAGES = [

@@ -31,3 +31,4 @@ def test_stages_fit_together(spark, data_root, folder):
     packed = corpus_pipeline.run(spark, f"{data_root}/{folder}")
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
     assert packed.count() > 50
+    assert packed.where("ids is null or size(ids) != length").isEmpty()
