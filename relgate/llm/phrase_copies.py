@@ -1,10 +1,13 @@
-"""Remove passages copied from earlier text, by parsing documents relative to the corpus.
+"""Remove passages copied from earlier text, found by sorting hashes of sampled runs of passages.
 
-Each document is read as a sequence of factors: stretches that also stand earlier in the corpus, and
-new text between them. The corpus itself is the reference. Its index holds one row per sampled run of
-passages (see ``passages``) and is split over range partitions, so every document meets every part of
-the index without visiting it. Runs copied as a whole extend a factor; where a factor begins or ends,
-each passage across the boundary is looked up by itself, so no copy is missed between two factors.
+The corpus itself is the reference. Its index holds one row per sampled run of passages (see
+``passages``) and is split over range partitions. Runs copied as a whole are found side by side there;
+where a copied stretch begins or ends, each passage across the boundary is looked up by itself, so no
+copy is missed. Repeated passages that touch or overlap are then merged into the stretches to cut.
+
+This isn't a relative Lempel-Ziv parse: documents aren't factored greedily against blocks of reference
+text. That would read every document against every block, and the work would grow with the square of the
+corpus.
 """
 
 from __future__ import annotations
