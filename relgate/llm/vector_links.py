@@ -29,8 +29,8 @@ from relgate.sources.tables import load
 
 CELL = 512
 BLOCK = 2048
-# Standard deviations that the estimate may be off; beyond four, fewer than one pair in 10,000 is missed.
-CONFIDENCE = 4.0
+# Standard deviations that the estimate may be off; beyond five, fewer than one pair in 1,000,000 is missed.
+CONFIDENCE = 5.0
 CODED = "node long, copies long, label string, dims int, embedding array<float>, code binary, factor double, keys array<long>"
 
 
@@ -116,13 +116,14 @@ def links_within(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"node": node[found], "links": links[found], "root": node[root[found]]})
 
 
-def linked(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.999) -> DataFrame:
+def linked(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.999999) -> DataFrame:
     """Links among ``vectors`` (``vec_id``, ``embedding``, ``label``) with equal labels.
 
     Returns a row per input row: ``vec_id``, ``n_links`` (other rows linked directly, copies included),
     ``component_id`` (the smallest ``vec_id`` reachable by links) and ``kept`` (whether that is the row's
-    own). Unusable vectors and those without a label have no links. Vectors of different length never
-    link. A row without an id has no component.
+    own). Under labels of more than ``CELL`` different vectors, a link right at the threshold is found with
+    the probability ``recall``, and a closer one more surely. Unusable vectors and those without a label
+    have no links. Vectors of different length never link. A row without an id has no component.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.selectExpr(

@@ -62,3 +62,16 @@ def test_empty_table_and_repeated_rows(spark):
         "Row(vec_id=5, n_links=1)", "Row(vec_id=5, n_links=1)", "Row(vec_id=None, n_links=0)"
     ]
     assert linked(vectors.limit(0)).count() == 0
+
+
+def test_links_at_the_threshold_are_found_under_a_large_label(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL", 64)
+    rng = np.random.default_rng(4)
+    a, b = rng.normal(size=(2, 8000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    vectors = np.r_[a, 0.931 * a + np.sqrt(1 - 0.931**2) * b]
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
+    got = linked(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string"))
+    assert got.where("n_links = 0").count() == 0
