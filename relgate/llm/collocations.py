@@ -175,7 +175,9 @@ def frequent_phrases(
         scan += 1
         if _mark(counts.where((F.col("n") >= least) & (F.col("phrase") != "")), since, scan):
             last_change = scan
-    return reduce(DataFrame.unionByName, complete).select("lang", "phrase", "n")
+    found = f"{folder}/found"
+    reduce(DataFrame.unionByName, complete).select("lang", "phrase", "n").write.parquet(found)
+    return spark.read.schema("lang string, phrase string, n long").parquet(found)
 
 
 def _mark(reached: DataFrame, since: np.ndarray, scan: int) -> bool:
@@ -219,7 +221,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
         "(cast(1000 as decimal(4)) * a * cast(words as decimal(15)))"
         " div (cast(l as decimal(19)) * cast(r as decimal(18)))"
     )
-    scored = cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]).join(total, "lang").withColumn("score", score)
+    both = cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"])
+    scored = both.join(F.broadcast(total), "lang").withColumn("score", score)  # a row per language
     weakest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "words")).alias("cut"))
     kept = weakest.join(around.agg(F.max("a").alias("outer")), ["lang", "phrase"], "left").where(
         "outer is null or outer < cut.a"
