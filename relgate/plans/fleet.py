@@ -15,6 +15,7 @@ from relgate.functions.dates import calendar_days, elapsed_micros, ntz
 from relgate.functions.text import fold, fold_text
 from relgate.operators.guards import RowRule, apply_batches
 from relgate.operators.integrity import Rule, audit_report, key_violation_rows, reference_violations
+from relgate.operators.intervals import overlap_counts
 from relgate.operators.relational import divide, group_leaders, having_match
 from relgate.session import run_dir
 from relgate.sources.feeds import latest_per_key
@@ -207,6 +208,31 @@ def vehicle_usage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def completed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current trips with a known end after their start."""
+    return current_assignments(spark, data_dir).where(F.col("returned_at") > F.col("departed_at"))
+
+
+def fleet_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that overlap others of the same vehicle or the same driver, and how many they clash with.
+
+    Departing at the very moment another trip returns is no clash.
+    """
+    shared = F.explode(
+        F.array(
+            F.struct(F.lit("vehicle").alias("resource"), F.col("vehicle_id").alias("resource_id")),
+            F.struct(F.lit("employee").alias("resource"), F.col("employee_id").alias("resource_id")),
+        )
+    )
+    trips = completed_trips(spark, data_dir).select("assignment_id", "departed_at", "returned_at", shared.alias("r"))
+    trips = trips.select("r.*", "assignment_id", "departed_at", "returned_at").where(F.col("resource_id").isNotNull())
+    hour = F.floor(elapsed_micros(ntz(dt.datetime(2000, 1, 1)), F.col("at")) / 3_600_000_000)
+    counts = overlap_counts(trips, ["resource", "resource_id"], "assignment_id", "departed_at", "returned_at", hour)
+    return counts.where(F.col("overlaps") > 0).select(
+        "resource", "assignment_id", "resource_id", F.col("overlaps").alias("clash_count")
+    )
+
+
 # ---- audit and guarded application ----
 
 def audit_rules(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> list[Rule]:

@@ -42,6 +42,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("rental_id", S), ("reader_id", S), ("rented_at", TS), ("returned_at", TS), ("declared_count", I), ("batch_id", L)
     ),
     "lib_rental_line": _schema(("rental_id", S), ("book_id", S), ("change", S), ("batch_id", L)),
+    "lib_delete": _schema(("key_value", S), ("table_name", S), ("batch_id", L)),
     # Shared order tables that the tape and disc rental domain is derived from.
     "customer": _schema(("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", D), ("c_mktsegment", S)),
     "supplier": _schema(("s_suppkey", L), ("s_name", S), ("s_nationkey", I), ("s_acctbal", D)),
@@ -59,6 +60,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# A later delivery has the columns of the feed that it continues.
+RAW_SCHEMAS |= {f"{name}_next": RAW_SCHEMAS[name] for name in ("lib_rental", "lib_rental_line")}
+
 # The first column of each keyed extract, and the composite key of the link tables.
 TABLE_KEYS: dict[str, list[str]] = {
     "pub_author": ["author_id"],

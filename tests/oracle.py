@@ -15,6 +15,7 @@ TABLES = [
     "pub_author", "pub_book", "pub_author_book", "pub_release",
     "fleet_department", "fleet_employee", "fleet_vehicle", "fleet_assignment",
     "lib_reader", "lib_book", "lib_rental", "lib_rental_line",
+    "lib_rental_next", "lib_rental_line_next", "lib_delete",
     "customer", "supplier", "part", "orders", "lineitem",
 ]
 
