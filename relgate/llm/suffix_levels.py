@@ -2,7 +2,8 @@
 
 The index is a short list of levels. Each level is a suffix array of everything that one or more
 batches brought: sampled suffixes (see ``passages``), sorted by their leading bytes and stored as a
-table. A new array consists of one sorted file per task; merging makes one order of all files. A new batch gets its own array, which is merged in sorted order against all levels to find the
+table. A new array consists of one sorted file per task; merging makes one order of all files. A new
+batch gets its own array, which is merged in sorted order against all levels to find the
 long matches, and then joins the list. Levels of the same rank merge into one of the next rank, so
 there are never more than log2(batches) of them and each suffix is rewritten as often at most.
 """
@@ -48,7 +49,7 @@ class SuffixLevels:
     def _merge(self) -> None:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (rank, last), (_, before) = self.levels.pop(), self.levels.pop()
-            self.levels.append((rank + 1, self._write(before.unionByName(last).repartitionByRange("key"))))
+            self.levels.append((rank + 1, self._write(before.unionByName(last).repartitionByRange("key", "context", "doc_id", "start"))))
 
     def _write(self, runs: DataFrame) -> DataFrame:
         path = f"{self.folder}/{self._written}"
