@@ -1,5 +1,7 @@
 """Targets and copies of the source mix."""
 
+import random
+
 import pytest
 
 from relgate.llm.mixing import mixed, source_targets, with_copies
@@ -42,3 +44,14 @@ def test_copies_follow_the_rates(spark):
         map(str, with_copies(docs.repartition(7)).selectExpr("doc.source", "size", "source_size", "target", "copies", "doc.doc_id").collect())
     )
     assert mixed(docs.limit(0)).count() == 0
+
+
+def test_sources_come_near_their_targets(spark):
+    """Also small sources whose documents differ a lot in length."""
+    rng = random.Random(4)
+    rows = [(i, "w " * int(rng.lognormvariate(4, 1.2)), f"s{i % 40 if i % 3 else 0}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = with_copies(docs).selectExpr("doc.source", "size", "size * copies taken", "target").toPandas()
+    for source, part in taken.groupby("source"):
+        target = part["target"].iloc[0]
+        assert abs(part["taken"].sum() - target) <= max(0.02 * target, part["size"].max()), source
