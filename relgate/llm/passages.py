@@ -237,31 +237,19 @@ def _judge(held, rows, later_only):
 def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` whose ``doc_id`` may be among ``ids``, and those that surely aren't.
 
-    Only the first part then has to be shuffled for a join. The test is a bit table of a fixed 8 MB, so
-    it is safe to broadcast; with very many ids more rows land in the first part, which stays correct.
+    Only the first part then has to be shuffled for a join. The test is a table of at most 2**18 rows with
+    64 bits each, so it is safe to broadcast; with very many ids more rows land in the first part, which
+    stays correct.
     """
-    place = F.xxhash64(F.col("doc_id").cast("long"))
-    word = F.shiftrightunsigned(place, 44).alias("word")
-    bits = ids.select(word, F.expr("shiftleft(1L, int(xxhash64(cast(doc_id as long)) & 63))").alias("bit"))
-    rows = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(1 << 20, np.int64)
-    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    names = docs.columns
+    place = "xxhash64(cast(doc_id as long))"
+    row, bit = f"shiftrightunsigned({place}, 46)", f"shiftleft(1L, int({place} & 63))"
+    bits = ids.groupBy(F.expr(row).alias(_ROW)).agg(F.expr(f"bit_or({bit})").alias(_BITS))
+    tested = docs.join(F.broadcast(bits), F.expr(row) == F.col(_ROW), "left")
+    hit = F.coalesce(F.col(_BITS).bitwiseAND(F.expr(bit)) != 0, F.lit(False))
+    return tested.where(hit).select(*docs.columns), tested.where(~hit).select(*docs.columns)
 
-    def part(inside: bool) -> DataFrame:
-        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                at = batch.column(_PLACE).to_numpy(zero_copy_only=False).view(np.uint64)
-                hit = shared.value.view(np.uint64)[at >> np.uint64(44)] >> (at & np.uint64(63)) & np.uint64(1)
-                yield batch.select(names).filter(pa.array(hit == inside))
 
-        return docs.withColumn(_PLACE, place).mapInArrow(keep, docs.schema)
-
-    return part(True), part(False)
-
-
-_PLACE = "place of the id"
+_ROW, _BITS = "row of the id", "bits of the row"
 
 
 def compared(
