@@ -15,8 +15,15 @@ from relgate.session import run_dir
 from relgate.sources.tables import load
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from here on, as whole rows with long texts pass through it."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a model learned from the labelled ones calls toxic."""
+    bound_batches(spark)
     return toxicity.without_toxic(docs, toxicity.fit_documents(docs, load(spark, data_dir, "labels")))
 
 
