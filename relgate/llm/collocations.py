@@ -56,26 +56,17 @@ def chunks(texts: list[bytes]) -> Iterator[bytes]:
         yield b"\n".join(held).translate(_PLAIN) + b"\n"
 
 
-def words_of(plain: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different words of a chunk, the number of each word in turn, and the piece it stands in."""
+def words_of(plain: bytes, lang: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of a chunk, a hash of each that differs between languages, and the piece it stands in."""
     raw = np.frombuffer(plain, np.uint8)
     ends_piece = raw == 10
     solid = ~ends_piece & (raw != 32)
     edge = np.flatnonzero(np.diff(np.r_[False, solid, False].view(np.int8)))
     start, end = edge[::2], edge[1::2]
-    offsets = np.r_[0, np.cumsum(end - start)].astype(np.int32)
-    words = pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(raw[solid]))
-    coded = words.dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), np.cumsum(ends_piece, dtype=np.int32)[start]
-
-
-def word_hashes(words: pa.Array, lang: str) -> np.ndarray:
-    """A 64-bit hash of each word, different in every language."""
-    if not len(words):
-        return np.empty(0, np.uint64)
-    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1].astype(np.int64)
-    hashes = Hasher(byte_tokens(words.buffers()[2].to_pybytes()[: ends[-1]])).stretch(ends[:-1], ends[1:])
-    return mixed(hashes ^ np.uint64(crc32(lang.encode())))
+    offsets, letters = np.r_[0, np.cumsum(end - start)], raw[solid].tobytes()
+    words = pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
+    hashes = Hasher(byte_tokens(letters)).stretch(offsets[:-1], offsets[1:])
+    return words, mixed(hashes ^ np.uint64(crc32(lang.encode()))), np.cumsum(ends_piece, dtype=np.int32)[start]
 
 
 def cell_of(codes: np.ndarray, cells: int) -> np.ndarray:
@@ -84,14 +75,13 @@ def cell_of(codes: np.ndarray, cells: int) -> np.ndarray:
 
 def count_chunk(plain: bytes, lang: str, since: np.ndarray, scan: int, cycle: int, longest: int) -> Iterator[tuple]:
     """Phrases of a chunk that are being counted in this scan: ``phrase, cell, since, n`` as arrays."""
-    names, word, piece = words_of(plain)
-    if not len(word):
+    words, hashes, piece = words_of(plain, lang)
+    if not len(words):
         return
     if scan < cycle:
-        yield pa.array([""]), np.zeros(1, np.int32), np.zeros(1, np.int32), np.array([len(word)])
-    hashes = word_hashes(names, lang)[word]
+        yield pa.array([""]), np.zeros(1, np.int32), np.zeros(1, np.int32), np.array([len(words)])
     # For every length, each place's phrase and the scan after which counting it began.
-    codes, begun = [hashes], [np.zeros(len(word), np.uint8)]
+    codes, begun = [hashes], [np.zeros(len(words), np.uint8)]
     for size in range(2, longest + 1):
         shorter, before = codes[-1], begun[-1]
         reached = np.maximum(before, since[cell_of(shorter, len(since))])
@@ -100,13 +90,19 @@ def count_chunk(plain: bytes, lang: str, since: np.ndarray, scan: int, cycle: in
         codes.append(mixed(shorter[:-1] * np.uint64(3) + hashes[size - 1 :]))
     counted = [(b < _NEVER) & (b.astype(np.int64) <= scan) & (scan < b.astype(np.int64) + cycle) for b in begun]
     # Number the phrases at the places where they, or longer ones that begin there, are counted.
-    needed = np.zeros(len(word), bool)
+    needed = np.zeros(len(words), bool)
     wanted = []
     for mask in reversed(counted):
         needed[: len(mask)] |= mask
         wanted.append(needed[: len(mask)].copy())
     wanted.reverse()
-    ids = np.zeros(len(word), np.int64)
+    used = np.zeros(len(words), bool)
+    for offset, mask in enumerate(wanted):
+        used[offset:] |= mask
+    coded = words.filter(pa.array(used)).dictionary_encode()
+    names, word = coded.dictionary, np.zeros(len(words), np.int32)
+    word[used] = coded.indices.to_numpy(zero_copy_only=False)
+    ids = np.zeros(len(words), np.int64)
     for size, (mask, code, start) in enumerate(zip(counted, codes, begun), 1):
         at = np.flatnonzero(wanted[size - 1])
         if not len(at):
@@ -164,7 +160,7 @@ def frequent_phrases(
         new = scan_shard(parts.where(F.col("shard") == scan % shards), since, scan, shards, longest)
         both = new if counting is None else counting.unionByName(new)
         counts = both.groupBy("lang", "phrase").agg(
-            F.first("cell").alias("cell"), F.first("since").alias("since"), F.sum("n").alias("n")
+            F.max("cell").alias("cell"), F.max("since").alias("since"), F.sum("n").alias("n")
         )
         ending = F.col("since") + shards == scan + 1
         keep = ~ending | (F.col("n") >= least) | (F.col("phrase") == "")
