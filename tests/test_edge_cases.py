@@ -233,3 +233,19 @@ def test_batch_outcomes_agree_with_rejection_report(spark, data_root):
     rejected = {r[0]: r[1] for r in report.groupBy("table_name").agg(F.count_distinct("batch_id")).collect()}
     assert {k: v.rejected_batches for k, v in outcomes.items()} == {k: rejected.get(k, 0) for k in outcomes}
     assert all(0 < v.final_rows and v.rejected_batches < v.batches for v in outcomes.values())
+
+
+def test_top_customers_count_lines_and_keep_ties(spark, scratch):
+    order = lambda key, customer: (key, customer, None, None, T(2006, 1, 1), None)
+    line = lambda key, part, number: (key, part, 1, number, 1.0, 1.0, 0.0, 0.0, None, None, T(2006, 1, 2))
+    d = write_tables(spark, scratch, {
+        "customer": [(1, "Ann", 1, 0.0, None), (2, "Bao", 1, 0.0, None), (3, "Chi", 1, 0.0, None)],
+        "part": [(10, "a", None, "STEEL", 1, 1.0), (11, "b", None, "STEEL", 1, 1.0), (12, "c", None, "TIN", 1, 1.0),
+                 (13, "d", None, "ECONOMY", 1, 1.0)],
+        "orders": [order(1, 1), order(2, 1), order(3, 2), order(4, 3), order(5, 99)],
+        # Customer 1 rents two steel items in two orders, and one of them twice in one order, which is one line.
+        "lineitem": [line(1, 10, 1), line(1, 10, 2), line(2, 11, 1), line(3, 10, 1), line(3, 11, 2), line(4, 10, 1),
+                     line(4, 12, 2), line(4, 13, 3), line(5, 12, 1), line(5, 10, 2), line(6, 12, 1)],
+    })
+    got = rows(media.top_customers_per_genre(spark, d), "genre", "customer_id", "name", "rental_count")
+    assert got == [("STEEL", 1, "Ann", 2), ("STEEL", 2, "Bao", 2), ("TIN", 3, "Chi", 1)]
