@@ -1,8 +1,8 @@
 """Relational building blocks: matching paths, division and leaders with ties.
 
-All of them are plain DataFrame plans. Leaders use ``rank`` filters, which
-Spark plans with a partial WindowGroupLimit before the shuffle, so a group
-holding a third of all rows only forwards its local leaders.
+All of them are plain DataFrame plans. Leaders join each group's best value,
+which is combined before the shuffle, so a group holding a third of all rows
+stays spread over many tasks.
 """
 
 from __future__ import annotations
