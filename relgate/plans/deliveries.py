@@ -49,12 +49,15 @@ def _report(rejected: DataFrame, table: str) -> DataFrame:
     return rejected.select(F.lit(table).alias("table_name"), "batch_id", "rule", F.col("violating_rows").cast("long"))
 
 
-def apply_delivery(store: TableVersions, slips: DataFrame, lines: DataFrame, data_dir: str) -> int:
+def apply_delivery(
+    store: TableVersions, slips: DataFrame, lines: DataFrame, data_dir: str, alongside: dict[str, DataFrame] | None = None
+) -> int:
     """Apply a delivery of slip and line statements to the current tables, batch by batch in shared order.
 
     A batch that breaks a rule changes nothing. Publishes ``lib_rental``, ``lib_rental_line`` and the
     batches ``rejected`` with the rules they broke as one version, and returns its number. If every batch
-    was judged before, the current version stays. Readers and books are looked up in ``data_dir``.
+    was judged before, the current version stays. Readers and books are looked up in ``data_dir``. Tables in
+    ``alongside`` are published in the same version.
     """
     spark = store.spark
     ensure_checkpoint_dir(spark)
@@ -77,7 +80,7 @@ def apply_delivery(store: TableVersions, slips: DataFrame, lines: DataFrame, dat
         "lib_rental_line": new_lines,
         "rejected": _report(rejected_slips, "lib_rental").unionByName(_report(outcome.rejected, "lib_rental_line")),
     }
-    return store.publish(tables, last)
+    return store.publish(tables | (alongside or {}), last)
 
 
 def first_delivery(spark: SparkSession, data_dir: str, root: str) -> TableVersions:

@@ -56,9 +56,9 @@ def test_key_violations_group_nulls_and_keep_pairs_apart(spark):
 
 
 def test_prefix_sum_before_each_point_with_far_away_changes(spark):
-    from relgate.operators.detail_guard import CARRIED_STATE_BATCH, _prefix_before
+    from relgate.operators.detail_guard import CARRIED_STATE_BATCH, prefix_before
 
     points = spark.createDataFrame([(t,) for t in [10, 20, 30, 40, 50]], "t long")
     deltas = spark.createDataFrame([(CARRIED_STATE_BATCH, 1), (15, 1), (30, 1), (35, -1), (10**12, 5)], "t long, d long")
-    got = sorted(tuple(r) for r in _prefix_before(points, deltas, buckets=3).collect())
+    got = sorted(tuple(r) for r in prefix_before(points, deltas, buckets=3).collect())
     assert got == [(10, 1), (20, 2), (30, 2), (40, 2), (50, 2)]

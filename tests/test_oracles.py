@@ -4,10 +4,10 @@ on the regular tables and on the copy with NULLs, repeated rows and keys."""
 import pytest
 
 from oracle import compare
-from relgate.plans import batches, conform, fleet, keys, lib, loads, media, orders, pub
+from relgate.plans import batches, conform, fleet, history, keys, lib, loads, media, orders, pub
 from relgate.plans.sql import available, reference_sql
 
-MODULES = [pub, fleet, lib, media, orders, keys, conform, loads, batches]
+MODULES = [pub, fleet, lib, media, orders, keys, conform, loads, batches, history]
 
 
 def find_query(name):
