@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relgate.sources.feeds import latest_per_key
+from relgate.sources.sinks import write_table
 
 
 @dataclass(frozen=True)
@@ -51,13 +52,15 @@ def accepted_rows(feed: DataFrame, rejected: DataFrame, batch: str = "batch_id")
 
 
 def apply_batches(
-    feed: DataFrame, keys: Sequence[str], rules: Sequence[RowRule], batch: str = "batch_id"
+    feed: DataFrame, table_name: str, keys: Sequence[str], rules: Sequence[RowRule], out_dir: str, batch: str = "batch_id"
 ) -> tuple[DataFrame, DataFrame]:
-    """Judge every batch and merge the accepted ones.
+    """Judge every batch of ``table_name`` and merge the accepted ones.
 
-    Returns ``(final, rejected)``: the final table (one row per key, from the
-    accepted batch with the highest number) and the rejection report.
+    Returns ``(final, rejected)``, written under ``out_dir``: the final table (one row per key, from the
+    accepted batch with the highest number) and the rejection report. The report is written first and
+    read for the final table, so each rule is judged once.
     """
-    rejected = rejected_batches(feed, rules, batch)
+    rejected = rejected_batches(feed, rules, batch).withColumn("table_name", F.lit(table_name))
+    rejected = write_table(rejected, f"{out_dir}/rejected")
     final = latest_per_key(accepted_rows(feed, rejected, batch), list(keys), batch)
-    return final, rejected
+    return write_table(final, f"{out_dir}/final"), rejected

@@ -289,11 +289,8 @@ ASSIGNMENT_COLUMNS = ["assignment_id", "employee_id", "vehicle_id", "departed_at
 
 
 def assignment_guarded_apply(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    final, rejected = apply_batches(
-        load(spark, data_dir, "fleet_assignment"), ["assignment_id"], assignment_row_rules(spark, data_dir)
-    )
-    rejected = write_table(rejected.withColumn("table_name", F.lit("fleet_assignment")), f"{out_dir}/rejected")
-    return write_table(final, f"{out_dir}/final"), rejected
+    feed = load(spark, data_dir, "fleet_assignment")
+    return apply_batches(feed, "fleet_assignment", ["assignment_id"], assignment_row_rules(spark, data_dir), out_dir)
 
 
 def fleet_assignment_guarded_apply(spark: SparkSession, data_dir: str) -> DataFrame:

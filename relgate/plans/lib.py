@@ -312,9 +312,8 @@ def lib_rental_line_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_guarded_apply(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Apply slip batches, rejecting a batch if any row has an unknown reader or
     an over-long rental; writes ``final`` and ``rejected`` under ``out_dir``."""
-    final, rejected = apply_batches(load(spark, data_dir, "lib_rental"), ["rental_id"], rental_row_rules(spark, data_dir))
-    rejected = write_table(rejected.withColumn("table_name", F.lit("lib_rental")), f"{out_dir}/rejected")
-    return write_table(final, f"{out_dir}/final"), rejected
+    feed = load(spark, data_dir, "lib_rental")
+    return apply_batches(feed, "lib_rental", ["rental_id"], rental_row_rules(spark, data_dir), out_dir)
 
 
 def lib_rental_guarded_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,11 +179,8 @@ def daily_batches(rentals: DataFrame) -> DataFrame:
 
 def rental_guarded_apply(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     t = media_tables(spark, data_dir, "media_customer", "media_rental")
-    final, rejected = apply_batches(
-        daily_batches(t["media_rental"]), ["rental_id"], rental_day_rules(t["media_customer"]), batch="batch_date"
-    )
-    rejected = write_table(rejected.withColumn("table_name", F.lit("media_rental")), f"{out_dir}/rejected")
-    return write_table(final, f"{out_dir}/final"), rejected
+    rules = rental_day_rules(t["media_customer"])
+    return apply_batches(daily_batches(t["media_rental"]), "media_rental", ["rental_id"], rules, out_dir, "batch_date")
 
 
 def media_rental_guarded_apply(spark: SparkSession, data_dir: str) -> DataFrame:

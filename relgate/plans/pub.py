@@ -219,9 +219,8 @@ def release_row_rules(spark: SparkSession, data_dir: str) -> list[RowRule]:
 def release_guarded_apply(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Apply release batches in order, rejecting a batch if any row breaks a
     rule; writes ``final`` and ``rejected`` under ``out_dir``."""
-    final, rejected = apply_batches(load(spark, data_dir, "pub_release"), ["release_id"], release_row_rules(spark, data_dir))
-    rejected = write_table(rejected.withColumn("table_name", F.lit("pub_release")), f"{out_dir}/rejected")
-    return write_table(final, f"{out_dir}/final"), rejected
+    feed = load(spark, data_dir, "pub_release")
+    return apply_batches(feed, "pub_release", ["release_id"], release_row_rules(spark, data_dir), out_dir)
 
 
 def pub_release_guarded_apply(spark: SparkSession, data_dir: str) -> DataFrame:
