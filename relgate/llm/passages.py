@@ -261,10 +261,9 @@ def compared(
         for batch in batches:
             for doc, text, runs in zip(*(batch.column(x) for x in ("doc_id", "text", "runs"))):
                 values, parts, size = tokens(text.as_buffer().to_pybytes()), [], 0
-                for run in runs.values.to_pylist():
-                    start, n = run["start"], run["passages"]
+                for key, start, n in zip(*(runs.values.field(x).to_numpy() for x in ("key", "start", "passages"))):
                     part = Hasher(values[start : start + n + width - 1]).grams(width)
-                    part = (part ^ mixed(np.full(len(part), run["key"]).view(np.uint64))).view(np.int64)
+                    part = (part ^ mixed(np.array([key]).view(np.uint64))).view(np.int64)
                     one, at = np.ones(len(part), np.int64), np.arange(start, start + len(part))
                     parts.append((part, part, one * doc.as_py(), at, one))
                     size += len(part)
@@ -301,11 +300,11 @@ def with_stretches(docs: DataFrame, found: DataFrame, single: DataFrame, name: s
     )
 
 
-def covered(n: int, stretches: list[dict], width: int) -> np.ndarray:
+def covered(n: int, stretches: pa.StructArray, width: int) -> np.ndarray:
     """Which of ``n`` tokens lie in a repeated passage."""
-    change = np.zeros(n + 1, np.int64)
-    for s in stretches:
-        if s["start"] < n:
-            change[s["start"]] += 1
-            change[min(n, s["start"] + s["passages"] + width - 1)] -= 1
-    return np.cumsum(change[:-1]) > 0
+    start, passages = (stretches.field(x).to_numpy(zero_copy_only=False) for x in ("start", "passages"))
+    end = start + passages + (width - 1)
+    change = np.zeros(n + 1, np.int32)
+    np.add.at(change, np.minimum(start, n), 1)
+    np.subtract.at(change, np.minimum(end, n), 1)
+    return np.cumsum(change[:-1], dtype=np.int32) > 0

@@ -55,7 +55,7 @@ def without_copies(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame
                 factors = []
                 total = len(words)
                 if found.is_valid:
-                    gone = covered(total, found.values.to_pylist(), width)
+                    gone = covered(total, found.values, width)
                     edge = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
                     factors = [{"start": int(a), "words": int(b - a)} for a, b in zip(edge[::2], edge[1::2])]
                     words = list(compress(words, ~gone))
@@ -90,7 +90,7 @@ def cut_copies(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame:
                 if found.is_valid and left is not None:
                     raw = left.encode()
                     start, _ = word_bounds(raw)
-                    gone = covered(len(start), found.values.to_pylist(), width)
+                    gone = covered(len(start), found.values, width)
                     # A word goes with the white space behind it.
                     edge = np.flatnonzero(np.diff(np.r_[True, gone, True].astype(np.int8)))
                     ends = np.r_[start, len(raw)]

@@ -79,7 +79,7 @@ def without_repeats(docs: DataFrame, width: int = 400, gram: int = 256, batches:
                 kept = text.as_buffer().to_pybytes() if text.is_valid else b""
                 total, spans = len(kept), []
                 if found.is_valid:
-                    gone = covered(total, found.values.to_pylist(), width)
+                    gone = covered(total, found.values, width)
                     edge = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
                     spans = [{"start": int(a), "bytes": int(b - a)} for a, b in zip(edge[::2], edge[1::2])]
                     kept = np.frombuffer(kept, np.uint8)[~gone].tobytes()
