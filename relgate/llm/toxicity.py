@@ -1,10 +1,13 @@
 """Score texts for toxicity with two class-conditional Kneser-Ney models.
 
-One model describes toxic texts, the other ordinary ones. As in Kneser-Ney smoothing, an expression (a
-word) counts by the number of different contexts it occurs in, here texts, so that a word repeated a
-thousand times in one text weighs no more than once in the models. Each count is discounted, and the mass set free
-goes to a backoff distribution that both classes share. Expressions too rare to tell the classes apart
-are left to the shared backoff alone, where both models give them the same probability.
+One model describes toxic texts, the other ordinary ones. Their expressions are words and, a level below,
+the beginnings of words. As in Kneser-Ney smoothing, an expression counts by the number of different
+contexts it occurs in, here texts, so that a word repeated a thousand times in one text weighs no more than
+once in the models. Each count is discounted, and the mass set free goes to a distribution that both classes share.
+
+A word that doesn't tell the classes apart by itself, as it is rare or new, backs off to its longest beginning
+that does. So the many endings of one stem share their counts. If no beginning does either, the word is left to
+the shared distribution, where both models give it the same probability.
 
 A text's score compares the two log-likelihoods of all its words, repeated ones included, divided by
 their number. So it depends on how dense toxic words are, not on how long the text is.
@@ -22,21 +25,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.llm.language_id import held_out
-from relgate.llm.passages import word_tokens
+from relgate.llm.passages import Hasher, byte_tokens, word_bounds
 from relgate.session import ensure_checkpoint_dir
 from relgate.sources.tables import load
 
 DISCOUNT = 0.75
 MAX_EXPRESSIONS = 1 << 20
 CALIBRATION_ROWS = 50_000
+BEGINNINGS = (4, 6, 8)  # lengths in bytes
+_SLICE = 1 << 22  # texts are read in slices of about this many bytes, so that memory stays bounded
 _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def expressions(text: str | None) -> np.ndarray:
-    """Hashes of all words of a text, repeated ones included, ignoring case and ASCII punctuation."""
-    if not text:
-        return np.empty(0, np.int64)
-    return word_tokens(text.lower().encode("utf-8", "replace").translate(_WORDS)).view(np.int64)
+def expressions(text: str | None) -> Iterator[np.ndarray]:
+    """Hashes of all words of a text, repeated ones included, ignoring case and ASCII punctuation.
+
+    Yields arrays with a column for each word. The first rows hold its beginnings, from short to long, the last one
+    the whole word, which also stands for beginnings that it is too short for.
+    """
+    text = (text or "").lower().encode("utf-8", "replace").translate(_WORDS)
+    start, end = word_bounds(text)
+    first = 0
+    while first < len(start):
+        last = max(int(np.searchsorted(end, start[first] + _SLICE)), first + 1)
+        at = int(start[first])
+        hasher = Hasher(byte_tokens(text[at : int(end[last - 1])]))
+        begin, stop = start[first:last] - at, end[first:last] - at
+        rows = np.tile(hasher.stretch(begin, stop), (len(BEGINNINGS) + 1, 1))
+        for row, size in zip(rows, BEGINNINGS):
+            long = stop - begin >= size
+            row[long] = hasher.stretch(begin[long], begin[long] + size) ^ np.uint64(size)
+        yield rows.view(np.int64)
+        first = last
 
 
 @dataclass
@@ -50,11 +70,14 @@ class ToxicityModel:
 
     def ratio(self, text: str | None) -> float:
         """Log-likelihood ratio of toxic to ordinary, per word of the text."""
-        words = expressions(text)
-        if not len(words) or not len(self.keys):
-            return 0.0
-        at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
-        return float(self.ratios[at][self.keys[at] == words].sum() / len(words))
+        total, words = 0.0, 0
+        for rows in expressions(text) if len(self.keys) else ():
+            ratios = np.zeros(rows.shape[1])
+            for row in rows:  # what is longer overrules what is shorter
+                at = np.minimum(np.searchsorted(self.keys, row), len(self.keys) - 1)
+                ratios = np.where(self.keys[at] == row, self.ratios[at], ratios)
+            total, words = total + float(ratios.sum()), words + len(ratios)
+        return total / words if words else 0.0
 
     def score(self, text: str | None) -> float:
         x = self.slope * self.ratio(text) + self.offset
@@ -68,7 +91,9 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             found: list[list[np.ndarray]] = [[], []]
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-                found[toxic].append(np.unique(expressions(text.as_py())))
+                slices = [np.unique(rows) for rows in expressions(text.as_py())]
+                if slices:
+                    found[toxic].append(np.unique(np.concatenate(slices)))
             for toxic, parts in enumerate(found):
                 if parts:
                     keys, n = np.unique(np.concatenate(parts), return_counts=True)

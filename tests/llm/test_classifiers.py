@@ -79,6 +79,23 @@ def test_toxicity_of_long_texts(spark):
     assert model.ratio(" ".join(toxic)) == pytest.approx(model.ratio(" ".join(toxic[:200])))
 
 
+def test_endings_share_the_counts_of_their_stem(spark):
+    # Made-up texts; "grumbl" stands for a toxic stem, and each of its endings occurs in one text only.
+    rows = [(i, text.replace("grumble", f"grumbl{i}x").replace("Snarl!", f"grumbl{i}y"), toxic) for i, text, toxic in toxic_rows(800)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    plain = "abc dah gefa cab hag bead fade " * 2
+    assert model.score(plain + "grumbled") >= 0.5 > model.score(plain + "grand")
+
+
+def test_slices_of_a_text_count_as_the_whole(monkeypatch):
+    text = "Réeux, bo abcd abcdefghij; " * 30
+    whole = np.hstack(list(toxicity.expressions(text)))
+    assert whole.shape == (4, 120) and len(np.unique(whole)) == 4 + 5  # "réeux" has six bytes
+    monkeypatch.setattr(toxicity, "_SLICE", 50)
+    slices = list(toxicity.expressions(text))
+    assert len(slices) > 5 and (np.hstack(slices) == whole).all()
+
+
 def test_too_many_toxic_expressions_are_refused(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "MAX_EXPRESSIONS", 1)
     with pytest.raises(ValueError):
