@@ -33,6 +33,7 @@ DISCOUNT = 0.75
 MAX_EXPRESSIONS = 1 << 20
 CALIBRATION_ROWS = 50_000
 BEGINNINGS = (4, 6, 8)  # lengths in bytes
+MIN_RATIO = 2.0  # natural logarithm; many weak hints, each certain in a large corpus, would drown the strong ones
 _SLICE = 1 << 22  # texts are read in slices of about this many bytes, so that memory stays bounded
 _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -140,7 +141,7 @@ def fit(labelled: DataFrame, docs: DataFrame | None = None) -> ToxicityModel:
 
     telling = counts.selectExpr(
         "key", f"ln({probability('toxic')} / {probability('plain')}) ratio", f"2 * ({surprise('toxic')} + {surprise('plain')}) gain"
-    ).where(F.col("gain") >= 2 * math.log(total.n))
+    ).where((F.col("gain") >= 2 * math.log(total.n)) & (F.abs("ratio") >= MIN_RATIO))
     rows = telling.select("key", "ratio").limit(MAX_EXPRESSIONS + 1).toPandas().sort_values("key")
     if len(rows) > MAX_EXPRESSIONS:
         raise ValueError(f"more than {MAX_EXPRESSIONS} expressions tell the classes apart")
