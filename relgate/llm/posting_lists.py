@@ -26,7 +26,7 @@ from relgate.sources.tables import load
 SAMPLE = 16_384
 LIST = 256
 MAX_LISTS = 2048
-# Neighbouring lists stand on one shelf, whose best vectors are merged before they are sent on.
+# Neighbouring lists stand on one shelf. A vector is sent there once, whichever of its lists it is in.
 SHELF = 32
 BLOCK = 16_384
 DEGREE = 16
@@ -137,38 +137,43 @@ def needed_ratio(graph: CentroidGraph, x: np.ndarray, k: int, recall: float, que
     return ratio
 
 
-def _listed(vectors: DataFrame, lists_of) -> DataFrame:
-    """A row per vector and list."""
+def _shelved(vectors: DataFrame, lists_of) -> DataFrame:
+    """A row per vector and shelf; ``lists`` has a bit for each of the vector's lists on it."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), 1024):
                 part = batch[first : first + 1024]
-                yield part.assign(list=lists_of(matrix(part["embedding"]))).explode("list")
+                yield from _places(part, lists_of(matrix(part["embedding"])))
 
-    return vectors.mapInPandas(read, "node long, embedding array<float>, list int")
+    return vectors.mapInPandas(read, "node long, embedding array<float>, shelf int, lists long")
+
+
+def _places(vectors: pd.DataFrame, lists: list[np.ndarray], most: int = 4096) -> Iterator[pd.DataFrame]:
+    """Each vector once per shelf, at most ``most`` rows at a time however many lists there are."""
+    row, number = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate(lists).astype(np.int64)
+    places, place = np.unique(np.c_[row, number // SHELF], axis=0, return_inverse=True)
+    bits = np.zeros(len(places), np.int64)
+    np.bitwise_or.at(bits, place.ravel(), np.int64(1) << number % SHELF)
+    for first in range(0, len(places), most):
+        at, shelf = places[first : first + most].T
+        yield vectors.iloc[at].assign(shelf=shelf, lists=bits[first : first + most])
 
 
 def _best(queries: pd.DataFrame, stored: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` largest inner products of each query among the lists that it reads on one shelf."""
     found = [pd.DataFrame({"query": [], "node": [], "score": []})]
-    lists = dict(list(stored.sort_values("node").groupby("list")))
-    for name, asking in queries.groupby("list"):
-        if name not in lists:
-            continue
-        x, node = matrix(lists[name]["embedding"]), lists[name]["node"].to_numpy()
-        n = min(k, len(node))
-        for first in range(0, len(asking), 512):
-            part = asking[first : first + 512]
-            scores = matrix(part["embedding"]) @ x.T
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-            found.append(pd.DataFrame({
-                "query": np.repeat(part["node"].to_numpy(), n), "node": node[top].ravel(),
-                "score": np.take_along_axis(scores, top, 1).ravel(),
-            }))
+    x, node, held = matrix(stored["embedding"]), stored["node"].to_numpy(), stored["lists"].to_numpy()
+    n = min(k, len(node))
+    for first in range(0, len(queries) if n else 0, 256):
+        part = queries[first : first + 256]
+        scores = matrix(part["embedding"]) @ x.T
+        scores[part["lists"].to_numpy()[:, None] & held == 0] = -np.inf
+        least = np.partition(scores, -n, axis=1)[:, -n, None]
+        row, at = np.nonzero((scores >= least) & (scores > -np.inf))
+        found.append(pd.DataFrame({"query": part["node"].to_numpy()[row], "node": node[at], "score": scores[row, at]}))
     best = pd.concat(found[1:] or found, ignore_index=True).sort_values(["query", "score", "node"], ascending=[True, False, True])
-    best = best.drop_duplicates(["query", "node"]).groupby("query").head(k)
-    return best.astype({"query": "int64", "node": "int64", "score": "float64"})
+    return best.groupby("query").head(k).astype({"query": "int64", "node": "int64", "score": "float64"})
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.98) -> DataFrame:
@@ -203,22 +208,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
     asked = queries.selectExpr(*columns).join(distinct.select("embedding", "node"), "embedding").select("vec_id", "node").distinct().checkpoint()
-    posted = _listed(distinct.select("node", "embedding"), lambda x: shared.value.homes(x))
+    posted = _shelved(distinct.select("node", "embedding"), lambda x: shared.value.homes(x))
     probing = distinct.select("node", "embedding").join(asked.select("node").distinct(), "node", "left_semi")
-    probed = _listed(probing.select("node", "embedding"), lambda x: shared.value.probes(x, ratio))
+    probed = _shelved(probing.select("node", "embedding"), lambda x: shared.value.probes(x, ratio))
     posted, probed = posted.checkpoint(), probed.checkpoint()
 
     # Full shelves are cut into blocks on both sides; every block of queries meets every block of vectors.
-    shelf = F.expr(f"int(list / {SHELF})")
-    posted, probed = posted.withColumn("shelf", shelf), probed.withColumn("shelf", shelf)
     sizes = posted.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).join(
         probed.groupBy("shelf").agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("query_blocks")), "shelf"
     )
     stored = posted.join(sizes, "shelf").selectExpr(
-        "node", "embedding", "list", "shelf", "int(pmod(xxhash64(node), blocks)) block", "explode(sequence(0, query_blocks - 1)) query_block"
+        "node", "embedding", "lists", "shelf", "int(pmod(xxhash64(node), blocks)) block", "explode(sequence(0, query_blocks - 1)) query_block"
     )
     asking = probed.join(sizes, "shelf").selectExpr(
-        "node", "embedding", "list", "shelf", "explode(sequence(0, blocks - 1)) block", "int(pmod(xxhash64(node), query_blocks)) query_block"
+        "node", "embedding", "lists", "shelf", "explode(sequence(0, blocks - 1)) block", "int(pmod(xxhash64(node), query_blocks)) query_block"
     )
     cell = ["shelf", "block", "query_block"]
     found = asking.groupBy(*cell).cogroup(stored.groupBy(*cell)).applyInPandas(

@@ -1,6 +1,7 @@
 """Nearest vectors, compared with a full search."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from relgate.llm import posting_lists
@@ -55,3 +56,15 @@ def test_graph_finds_the_nearest_centroid():
     found, true = graph.search(x, 1.2), distances(x, centroids)
     assert (found.argmin(axis=1) == true.argmin(axis=1)).mean() > 0.98
     assert np.allclose(found[np.isfinite(found)], true[np.isfinite(found)])
+
+
+def test_vectors_in_very_many_lists_are_passed_on_in_small_parts():
+    vectors = pd.DataFrame({"node": range(300), "embedding": [np.float32([i, 1]) for i in range(300)]})
+    lists = [np.arange(i % 7, 2048) for i in range(300)]
+    parts = list(posting_lists._places(vectors, lists))
+    assert max(map(len, parts)) <= 4096
+    rows = pd.concat(parts)
+    assert not rows.duplicated(["node", "shelf"]).any()
+    named = {n: sorted(s * 32 + i for s, bits in zip(g["shelf"], g["lists"]) for i in range(32) if bits >> i & 1)
+             for n, g in rows.groupby("node")}
+    assert named == {i: x.tolist() for i, x in enumerate(lists)}
