@@ -82,7 +82,7 @@ def count_chunk(plain: bytes, lang: str, since: np.ndarray, scan: int, cycle: in
         yield pa.array([""]), np.zeros(1, np.int32), np.zeros(1, np.int32), np.array([len(words)])
     # For every length, each place's phrase and the scan after which counting it began.
     codes, begun = [hashes], [np.zeros(len(words), np.uint8)]
-    for size in range(2, longest + 1):
+    for size in range(2, min(longest, len(words)) + 1):
         shorter, before = codes[-1], begun[-1]
         reached = np.maximum(before, since[cell_of(shorter, len(since))])
         within = piece[size - 1 :] == piece[: len(piece) - size + 1]

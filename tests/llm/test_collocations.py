@@ -83,6 +83,15 @@ def test_long_texts_are_cut_where_pieces_end(monkeypatch):
     assert b"".join(module.chunks(texts)).split() == b" ".join(texts).translate(None, b".,").split()
 
 
+@pytest.mark.parametrize("n", range(1, 8))
+def test_chunks_of_few_words(n):
+    words = [f"w{i}" for i in range(n)]
+    never = module.np.full(64, module._NEVER, module.np.uint8)
+    empty, single = module.count_chunk(" ".join(words).encode() + b"\n", "en", never, scan=0, cycle=4, longest=5)
+    assert empty[3].tolist() == [n]
+    assert dict(zip(single[0].to_pylist(), single[3].tolist())) == dict.fromkeys(words, 1)
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
