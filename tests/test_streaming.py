@@ -3,11 +3,12 @@ restarted on the same checkpoint, and a replay adds nothing. Rows are made up.""
 
 import datetime as dt
 
+from relgate.operators.guards import RowRule
 from relgate.plans import pub
 from relgate.sources.tables import RAW_SCHEMAS
 from relgate.streaming import domains
 from relgate.streaming.epochs import EpochStore
-from relgate.streaming.guards import compact
+from relgate.streaming.guards import alert_decider, compact
 from tables import write_tables
 
 T = dt.datetime
@@ -149,3 +150,11 @@ def test_reads_after_compaction_skip_older_folders(spark, scratch):
     compact(spark, scratch, schema, ["release_id"])
     plan = domains.pub_release_table(spark, scratch)._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(seq" in plan and " > 1)" in plan
+
+
+def test_alerts_drop_copies_only_among_alerts(spark):
+    late = RowRule("late", "too late", lambda rows: rows.where("days > 10"))
+    rows = spark.createDataFrame([("a", 1, 12), ("a", 1, 12), ("b", 1, 3)], "id string, batch_id long, days int")
+    alerts = alert_decider([late], "id")(rows)["alerts"]
+    assert [tuple(r) for r in alerts.collect()] == [("a", 1, "late")]
+    assert alerts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
