@@ -158,3 +158,19 @@ def test_alerts_drop_copies_only_among_alerts(spark):
     alerts = alert_decider([late], "id")(rows)["alerts"]
     assert [tuple(r) for r in alerts.collect()] == [("a", 1, "late")]
     assert alerts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
+def test_a_micro_batch_computes_its_lines_once(spark, scratch):
+    from relgate.streaming import header_detail
+
+    data = write_tables(spark, scratch + "/data", {
+        "lib_reader": [("R1", "An", None, None, None)],
+        "lib_book": [("S1", "X", "Tin học", None), ("S2", "Y", "Tin học", None), ("S3", "Z", "Văn học", None)],
+    })
+    arrived = header_detail.as_statements(spark.createDataFrame(SLIPS, RAW_SCHEMAS["lib_rental"]), "rental").unionByName(
+        header_detail.as_statements(spark.createDataFrame(LINES, RAW_SCHEMAS["lib_rental_line"]), "line")
+    )
+    tables = header_detail._decide(spark, EpochStore(spark, scratch + "/out"), data, arrived, True)
+    assert {tuple(r) for r in tables["lines"].collect()} == {("P1", "S1", 20), ("P2", "S3", 110)}
+    plan = tables["lines"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Relation") and "Aggregate" not in plan
