@@ -30,19 +30,20 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Returns ``key_value`` (NULL for the NULL group) and ``row_count``. Groups
     by the key columns themselves, so distinct pairs never merge through their
-    text form; the map-side partial count keeps hot keys cheap.
+    text form, and rows already dealt out by a key column stay where they are;
+    the map-side partial count keeps hot keys cheap.
     """
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    grouped = (
-        df.select(*[F.when(~any_null, F.col(k)).alias(k) for k in keys], any_null.alias("_null"))
+    found = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(any_null | (F.col("_n") > 1))
+    # Only the keys found are left to merge: those with a NULL part form one group.
+    merged = (
+        found.select(*[F.when(~any_null, F.col(k)).alias(k) for k in keys], any_null.alias("_null"), "_n")
         .groupBy("_null", *keys)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    return grouped.where(F.col("_null") | (F.col("row_count") > 1)).select(
-        F.when(~F.col("_null"), key_text(keys)).alias("key_value"), "row_count"
+        .agg(F.sum("_n").alias("row_count"))
     )
+    return merged.select(F.when(~F.col("_null"), key_text(keys)).alias("key_value"), "row_count")
 
 
 def key_violation_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,17 +67,24 @@ def reference_violations(child: DataFrame, column: str, parent: DataFrame, paren
 
 @dataclass(frozen=True)
 class Rule:
-    """A named rule: its message and the lazy DataFrame of violating rows."""
+    """A named rule: its message and the lazy DataFrame of violating rows.
+
+    If equal violations were counted together, ``rows`` names the column with their number.
+    """
 
     name: str
     message: str
     violations: DataFrame
+    rows: str | None = None
+
+    def count(self) -> Column:
+        return F.coalesce(F.sum(self.rows), F.lit(0)).cast("long") if self.rows else F.count(F.lit(1))
 
 
 def audit_report(rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its message and violation count (0 when clean)."""
     parts = [
-        r.violations.agg(F.count(F.lit(1)).alias("violations")).select(
+        r.violations.agg(r.count().alias("violations")).select(
             F.lit(r.name).alias("rule"), F.lit(r.message).alias("message"), "violations"
         )
         for r in rules

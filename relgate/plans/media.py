@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.operators.guards import RowRule, apply_batches
-from relgate.operators.integrity import Rule, audit_report, key_violation_rows, key_violations, reference_violations
+from relgate.operators.integrity import Rule, audit_report, key_violations, reference_violations
 from relgate.operators.relational import group_leaders, having_match, top_with_ties
 from relgate.session import run_dir
 from relgate.sources.media import media_tables
@@ -120,17 +120,17 @@ def top_customers_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
     t = media_tables(spark, data_dir)
-    found = {f"pk_{name}": key_violation_rows(t[name], keys) for name, keys in TABLE_KEYS.items()}
-    found.update(
-        {
-            "fk_rental_customer": reference_violations(t["media_rental"], "customer_id", t["media_customer"], "customer_id"),
-            "fk_line_rental": reference_violations(t["media_rental_line"], "rental_id", t["media_rental"], "rental_id"),
-            "fk_line_item": reference_violations(t["media_rental_line"], "item_id", t["media_item"], "item_id"),
-            "rule_genre_in_domain": foreign_genre_items(t["media_item"]),
-            "rule_bulk_needs_vip": bulk_without_vip(t["media_rental"], t["media_customer"]),
-        }
-    )
-    return [Rule(name, MESSAGES[name], df) for name, df in found.items()]
+    per_item = t["media_rental_line"].groupBy("item_id").agg(F.count(F.lit(1)).alias("row_count"))
+    counted = {f"pk_{name}": key_violations(t[name], keys) for name, keys in TABLE_KEYS.items()}
+    counted["fk_line_item"] = reference_violations(per_item, "item_id", t["media_item"], "item_id")
+    found = {
+        "fk_rental_customer": reference_violations(t["media_rental"], "customer_id", t["media_customer"], "customer_id"),
+        "fk_line_rental": reference_violations(t["media_rental_line"], "rental_id", t["media_rental"], "rental_id"),
+        "rule_genre_in_domain": foreign_genre_items(t["media_item"]),
+        "rule_bulk_needs_vip": bulk_without_vip(t["media_rental"], t["media_customer"]),
+    }
+    rules = [Rule(name, MESSAGES[name], df, "row_count") for name, df in counted.items()]
+    return rules + [Rule(name, MESSAGES[name], df) for name, df in found.items()]
 
 
 def media_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ VIP_BALANCE_OVER = 8000
 REGULAR_BALANCE_FROM = 0
 GENRELESS_TYPE = "ECONOMY"
 
+# Lines that one task compares at a time, so that its memory doesn't follow the size of the table.
+TASK_ROWS = 1_000_000
+
 
 def media_customer(customer: DataFrame) -> DataFrame:
     tier = (
@@ -41,10 +44,13 @@ def media_rental(orders: DataFrame) -> DataFrame:
     )
 
 
-def media_rental_line(lineitem: DataFrame) -> DataFrame:
-    return lineitem.select(
-        F.col("l_orderkey").alias("rental_id"), F.col("l_partkey").alias("item_id")
-    ).distinct()
+def media_rental_line(lineitem: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Distinct lines; those of a large table are dealt out by rental, at most about ``task_rows`` to a task."""
+    lines = lineitem.select(F.col("l_orderkey").alias("rental_id"), F.col("l_partkey").alias("item_id"))
+    tasks = lineitem.count() // task_rows + 1
+    if tasks > int(lineitem.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        lines = lines.repartition(tasks, "rental_id")
+    return lines.distinct()
 
 
 def media_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

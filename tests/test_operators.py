@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from relgate.operators.integrity import key_violations
 from relgate.operators.relational import divide, group_leaders, top_with_ties
 from relgate.sources.feeds import current_lines, latest_per_key
+from relgate.sources.media import media_rental_line
 
 
 def test_leaders_keep_every_tied_row_of_a_hot_group(spark):
@@ -55,6 +56,16 @@ def test_key_violations_group_nulls_and_keep_pairs_apart(spark):
     assert got == [("", 2), ("x/y", 2)]
 
 
+def test_lines_of_a_large_table_are_dealt_out_and_keep_their_key_check(spark):
+    rows = [(order, part) for order in range(30) for part in (order, order, None)]
+    lineitem = spark.createDataFrame(rows, "l_orderkey long, l_partkey long")
+    lines = media_rental_line(lineitem, task_rows=9)
+    assert lines.rdd.getNumPartitions() == 11
+    assert lines.count() == 60
+    found = key_violations(lines, ["rental_id", "item_id"])
+    assert [(r.key_value, r.row_count) for r in found.collect()] == [(None, 30)]
+
+
 def test_prefix_sum_before_each_point_with_far_away_changes(spark):
     from relgate.operators.detail_guard import CARRIED_STATE_BATCH, prefix_before
 
