@@ -174,3 +174,31 @@ def test_a_micro_batch_computes_its_lines_once(spark, scratch):
     assert {tuple(r) for r in tables["lines"].collect()} == {("P1", "S1", 20), ("P2", "S3", 110)}
     plan = tables["lines"]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Relation") and "Aggregate" not in plan
+
+
+def test_a_micro_batch_finds_its_slips_once(spark, scratch, monkeypatch):
+    from relgate.streaming import header_detail
+
+    seen, guard = [], header_detail.guard_detail_batches
+
+    def noted(details, versions, items, carried):
+        seen.append(versions.inputFiles() + carried.inputFiles())
+        return guard(details, versions, items, carried)
+
+    monkeypatch.setattr(header_detail, "guard_detail_batches", noted)
+    data = write_tables(spark, scratch + "/data", {
+        "lib_reader": [("D1", None, None, None, None)],
+        "lib_book": [("S1", "t", None, None), ("S2", "t", None, None)],
+    })
+    store = EpochStore(spark, scratch + "/out")
+    slips = spark.createDataFrame([("P1", "D1", T(2006, 1, 1), None, 1, 1), ("P2", "D1", T(2006, 1, 1), None, 1, 1)], header_detail.RENTAL)
+    first = spark.createDataFrame([("P1", "S1", "I", 2), ("P2", "S1", "I", 3)], header_detail.LINE)
+    arrived = header_detail.as_statements(slips, "rental").unionByName(header_detail.as_statements(first, "line"))
+    store.commit(0, header_detail._decide(spark, store, data, arrived, True))
+    second = spark.createDataFrame([("P1", "S1", "D", 4)], header_detail.LINE)
+    store.commit(1, header_detail._decide(spark, store, data, header_detail.as_statements(second, "line"), True))
+
+    assert {tuple(r) for r in header_detail.current_lines(store).collect()} == {("P2", "S1", 3)}
+    one = spark.createDataFrame([("P1",)], "rental_id string")
+    assert [r.rental_id for r in header_detail.current_rentals(store, one).collect()] == ["P1"]
+    assert len(seen) == 2 and all("/stream_batch" in file for files in seen for file in files)
